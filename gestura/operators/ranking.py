@@ -46,3 +46,18 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[str], bucket
     return ranked.join(offsets, [*group, bucket]).withColumn(out, (F.col("_off") + F.col("_rn")).cast("long")).drop(
         "_rn", "_off"
     )
+
+
+def prefix_sum_within_groups(
+    df: DataFrame, group: list[str], bucket: str, order: list[str], value: str, out: str, inclusive: bool = False
+) -> DataFrame:
+    """Running sum of ``value`` inside each group by ``order``, where
+    ``bucket`` is a coarse, monotone leading part of the order. Sums run per
+    (group, bucket); bucket totals come from a small table."""
+    frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
+    wb = Window.partitionBy(*group, bucket).orderBy(*order).rowsBetween(*frame)
+    local = df.withColumn("_ps", F.coalesce(F.sum(value).over(wb), F.lit(0)))
+    totals = local.groupBy(*group, bucket).agg(F.sum(value).alias("_t"))
+    wg = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(wg), F.lit(0))).drop("_t")
+    return local.join(offsets, [*group, bucket]).withColumn(out, F.col("_off") + F.col("_ps")).drop("_ps", "_off")

@@ -3,6 +3,7 @@ manifest, per-label reports, inspection and undo of the newest capture."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +25,20 @@ def load_samples(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*SAMPLE_COLUMNS)
 
 
-def _recordings(spark: SparkSession, folder: str):
+def recordings_of(spark: SparkSession, folder: str):
+    """The export, its indexed rows and its recording table. Both derived
+    tables feed several branches of a job, so they are kept (memory, then
+    disk) instead of being recomputed per branch."""
     samples = load_samples(spark, folder)
-    indexed = index_runs(samples)
-    recs = recording_table(indexed)
+    indexed = index_runs(samples).persist(StorageLevel.MEMORY_AND_DISK)
+    recs = recording_table(indexed).persist(StorageLevel.MEMORY_AND_DISK)
     return samples, indexed, recs
 
 
 def index_export(samples: DataFrame) -> DataFrame:
     """The indexed sample table: ``sample_idx`` within each run and
     ``rec_seq``, the 1-based rank of each file by its first line."""
-    indexed = index_runs(samples)
+    indexed = index_runs(samples).persist(StorageLevel.MEMORY_AND_DISK)
     starts = indexed.groupBy("source_file").agg(F.min("line_no").alias("_first"))
     ranked = global_rank(starts, "_first", "rec_seq", BUCKET_ROWS).select("source_file", "rec_seq")
     return indexed.join(ranked, "source_file").select(
@@ -64,21 +68,21 @@ def ingest_sample_export(spark: SparkSession, folder: str) -> DataFrame:
     return index_export(load_samples(spark, folder))
 
 
-def validate_recordings(spark: SparkSession, folder: str) -> DataFrame:
+def validaterecordings_of(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict and first failing reason for each recording (first run)."""
-    _, _, recs = _recordings(spark, folder)
-    return curation.validate_recordings(recs, 220, 280, finite=True)
+    _, _, recs = recordings_of(spark, folder)
+    return curation.validaterecordings_of(recs, 220, 280, finite=True)
 
 
-def curate_recordings(spark: SparkSession, folder: str) -> DataFrame:
+def curaterecordings_of(spark: SparkSession, folder: str) -> DataFrame:
     """Curation status per source file; identical re-exports change nothing."""
-    _, _, recs = _recordings(spark, folder)
+    _, _, recs = recordings_of(spark, folder)
     return curation.curation_status(recs).drop("run_start")
 
 
 def curate_to_store(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Write the curated store and the quarantine, and return the statuses."""
-    _, indexed, recs = _recordings(spark, folder)
+    _, indexed, recs = recordings_of(spark, folder)
     status = curation.curation_status(recs).persist()
     curation.write_curated(indexed, status, store)
     return status.drop("run_start")
@@ -86,7 +90,7 @@ def curate_to_store(spark: SparkSession, folder: str, store: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One-row profile: rows, columns, missing cells, recordings, repeats."""
-    _, _, recs = _recordings(spark, folder)
+    _, _, recs = recordings_of(spark, folder)
     return curation.dataset_profile(recs)
 
 
@@ -102,7 +106,7 @@ def label_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per expected label: recordings, rows and recording lengths."""
-    _, _, recs = _recordings(spark, folder)
+    _, _, recs = recordings_of(spark, folder)
     return reports.label_summary(recs, read_table(spark, folder, "campaign_targets"))
 
 
@@ -116,27 +120,27 @@ def quota_violations(spark: SparkSession, folder: str) -> DataFrame:
     return reports.quota_violations(load_samples(spark, folder), read_table(spark, folder, "campaign_targets"))
 
 
-def conflicting_recordings(spark: SparkSession, folder: str) -> DataFrame:
+def conflictingrecordings_of(spark: SparkSession, folder: str) -> DataFrame:
     """Files exported more than once or filed under several labels."""
-    _, indexed, recs = _recordings(spark, folder)
-    return curation.conflicting_recordings(indexed, recs)
+    _, indexed, recs = recordings_of(spark, folder)
+    return curation.conflictingrecordings_of(indexed, recs)
 
 
 def nth_recording(spark: SparkSession, folder: str, label: str = "Ventara", n: int = 2) -> DataFrame:
     """Samples of a label's n-th recording in order of first appearance."""
-    _, indexed, recs = _recordings(spark, folder)
+    _, indexed, recs = recordings_of(spark, folder)
     return inspect.nth_recording(first_run_samples(indexed, recs), recs, label, n)
 
 
 def last_recording(spark: SparkSession, folder: str, head: int = 5) -> DataFrame:
     """Per label, the newest recording's id, length and first rows."""
-    _, indexed, recs = _recordings(spark, folder)
+    _, indexed, recs = recordings_of(spark, folder)
     return inspect.last_recording(first_run_samples(indexed, recs), recs, head)
 
 
 def signal_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Every channel against sample number, grouped by sensor."""
-    _, indexed, recs = _recordings(spark, folder)
+    _, indexed, recs = recordings_of(spark, folder)
     return inspect.signal_traces(first_run_samples(indexed, recs))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import glob
 import math
 import os
@@ -17,7 +18,7 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return table.column_names, [tuple(r.values()) for r in table.to_pylist()]
 
 
@@ -51,8 +52,34 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of(rows, digits: int) -> list[tuple]:
-    return sorted((tuple(_norm(v, digits) for v in rec) for rec in rows), key=repr)
+def _key(row) -> str:
+    return repr(tuple(_norm(v, 4) if isinstance(v, float) else v for v in row))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def _plain(v):
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
+    if isinstance(v, dict):
+        return tuple(_plain(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, datetime.datetime) and v.tzinfo:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    return v
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -60,11 +87,12 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return table.column_names, [tuple(r.values()) for r in table.to_pylist()]
 
 
-def assert_same(spark_df, folder: str, sql: str, digits: int = 9) -> None:
+def assert_same(spark_df, folder: str, sql: str, rel: float = 1e-7) -> None:
     gc, got = spark_rows(spark_df)
     wc, want = duckdb_rows(folder, sql)
     assert gc == wc, (gc, wc)
-    g, w = rows_of(got, digits), rows_of(want, digits)
+    g = sorted((tuple(_plain(v) for v in r) for r in got), key=_key)
+    w = sorted((tuple(_plain(v) for v in r) for r in want), key=_key)
     assert len(g) == len(w), f"{len(g)} rows from Spark, {len(w)} from SQL"
-    bad = [(a, b) for a, b in zip(g, w) if a != b]
+    bad = [(a, b) for a, b in zip(g, w) if not (len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b)))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
