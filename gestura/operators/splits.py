@@ -94,10 +94,14 @@ def split_label_report(assigned: DataFrame) -> DataFrame:
 def split_row_share(assigned: DataFrame, recs: DataFrame) -> DataFrame:
     """Count and percent (2 decimals) of sample rows in each split; ``recs``
     carries each recording's ``n_rows``."""
-    per = assigned.join(recs.select("source_file", "n_rows"), "source_file").groupBy("split").agg(
-        F.sum("n_rows").cast("long").alias("n_rows")
+    per = (
+        assigned.join(recs.select("source_file", "n_rows"), "source_file")
+        .groupBy("split")
+        .agg(F.sum("n_rows").cast("long").alias("n_rows"))
+        .withColumn("_k", F.lit(0))
     )
-    total = per.agg(F.sum("n_rows").alias("_t"))
-    return per.join(F.broadcast(total), how="left").select(
+    # One row (at most three splits summed), joined on a constant key.
+    total = per.groupBy("_k").agg(F.sum("n_rows").alias("_t"))
+    return per.join(F.broadcast(total), "_k").select(
         "split", "n_rows", F.bround(F.try_divide(100.0 * F.col("n_rows"), F.col("_t")), 2).alias("pct")
     )
