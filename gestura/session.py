@@ -52,3 +52,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Iterative jobs reuse the result many times; a reliable checkpoint keeps
+    every pass from recomputing the upstream plan and lets a lost executor's
+    share be re-read instead of recomputed.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        work_dir(spark, "checkpoints")
+    return df.checkpoint(eager=True)
