@@ -73,14 +73,26 @@ def fitted_scaler(spark: SparkSession, folder: str):
     return coded, classes, scaler
 
 
+def _has_training_rows(coded: DataFrame) -> bool:
+    return coded.filter(F.col("split") == "train").limit(1).count() > 0
+
+
 def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean and population deviation of each feature over training recordings."""
+    """Mean and population deviation of each feature over training recordings;
+    empty when no recording reaches the training side."""
+    coded, _ = prepared(spark, folder)
+    if not _has_training_rows(coded):
+        return spark.createDataFrame([], "pos int, feature string, mean double, scale double")
     _, _, scaler = fitted_scaler(spark, folder)
     return scaler.table(spark)
 
 
 def apply_scaler(spark: SparkSession, folder: str) -> DataFrame:
-    """Standardized features of every recording with the training statistics."""
+    """Standardized features of every recording with the training statistics;
+    empty when there are no training statistics."""
+    coded, _ = prepared(spark, folder)
+    if not _has_training_rows(coded):
+        return spark.createDataFrame([], "source_file string, split string, scaled array<double>")
     coded, _, scaler = fitted_scaler(spark, folder)
     return scaler.transform(coded).select("source_file", "split", "scaled")
 

@@ -16,6 +16,6 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "../odd"])
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def folder(request, data_root):
     return os.path.normpath(os.path.join(data_root, request.param))
