@@ -61,3 +61,15 @@ def prefix_sum_within_groups(
     wg = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(wg), F.lit(0))).drop("_t")
     return local.join(offsets, [*group, bucket]).withColumn(out, F.col("_off") + F.col("_ps")).drop("_ps", "_off")
+
+
+def rank_by_sort(df: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """1-based position of each row in the order of the unique ``keys``,
+    for keys without a numeric bucket (such as paths). The rows are range
+    partitioned and sorted by Spark, then numbered by partition offsets
+    (``zipWithIndex``), so no task ever holds more than its own range."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.LongType(), False)])
+    numbered = df.orderBy(*keys).rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
+    return df.sparkSession.createDataFrame(numbered, schema)
