@@ -1,0 +1,250 @@
+"""Structured Streaming over device text logs: frames closed by end, fault or
+deadline, and fixed-count windows carried across micro-batches.
+
+Lines are classed with the same expressions as the batch jobs, then grouped
+by device into ``applyInPandasWithState``. A device's state holds the next
+expected ``seq``, the lines that arrived ahead of it (so arrival order and
+batching do not matter and copies are ignored) and the open frame or window.
+Only lines in unbroken ``seq`` order are consumed, which makes the emitted
+rows equal to the batch result. Results go to a file sink with a checkpoint,
+so a restart after any batch neither loses nor repeats a row.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from gestura.config import CHANNELS, FRAME_TIMEOUT_S
+
+# Lines that may wait ahead of a gap in ``seq`` per device; beyond this the
+# query fails rather than silently drop or reorder rows.
+MAX_PENDING = 200_000
+
+_LINE_COLUMNS = ["seq", "kind", "ts_us", *CHANNELS]
+
+
+def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """``device_lines`` read as a stream (schema taken from the files). A
+    folder is watched for new files; a single file is watched by name in its
+    folder, so files landing later under the same name pattern are picked up."""
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
+
+
+def _take_in_order(pending: list, fresh: pd.DataFrame, next_seq: int):
+    """Merge buffered and fresh lines, drop copies and lines already consumed,
+    and split off the run that continues ``next_seq`` without a gap."""
+    rows = {int(r[0]): r for r in pending}
+    for rec in fresh[_LINE_COLUMNS].itertuples(index=False, name=None):
+        seq = int(rec[0])
+        if seq >= next_seq and seq not in rows:
+            rows[seq] = [seq, rec[1], int(rec[2]), *rec[3:]]
+    ready = []
+    while next_seq in rows:
+        ready.append(rows.pop(next_seq))
+        next_seq += 1
+    rest = sorted(rows.values(), key=lambda r: r[0])
+    if len(rest) > MAX_PENDING:
+        raise RuntimeError(f"more than {MAX_PENDING} lines wait behind a missing seq")
+    return ready, rest, next_seq
+
+
+# ---------------------------------------------------------------------------
+# Frames
+
+FRAME_OUT = (
+    "device_id string, frame_no long, status string, n_samples long, first_seq long, last_seq long, "
+    "first_us long, last_us long, end_seq long"
+)
+FRAME_STATE = (
+    "next_seq long, frame_no long, n long, first_seq long, last_seq long, first_us long, last_us long, "
+    "cut boolean, emitted boolean, pending string"
+)
+
+
+def _frame_fn(timeout_s: float):
+    limit_us = int(round(timeout_s * 1_000_000))
+
+    def step(key, batches, state):
+        device = key[0]
+        if state.exists:
+            next_seq, frame_no, n, fseq, lseq, fus, lus, cut, emitted, pending = state.get
+            pending = json.loads(pending)
+        else:
+            next_seq, frame_no, n, fseq, lseq, fus, lus, cut, emitted, pending = 0, 0, 0, None, None, None, None, False, False, []
+        out = []
+
+        def frame(status, end_seq):
+            out.append((device, frame_no, status, n, fseq, lseq, fus, lus, end_seq))
+
+        if state.hasTimedOut:
+            if n > 0 and not emitted:
+                frame("timeout", None)
+                emitted, cut = True, True
+        else:
+            fresh = pd.concat(list(batches), ignore_index=True)
+            ready, pending, next_seq = _take_in_order(pending, fresh, next_seq)
+            for seq, kind, us, *_ in ready:
+                if kind == "sample":
+                    if cut:
+                        continue
+                    if n > 0 and us - fus > limit_us:
+                        cut = True
+                        continue
+                    if n == 0:
+                        fseq, fus = seq, us
+                    n, lseq, lus = n + 1, seq, us
+                elif kind in ("end", "fault"):
+                    if not emitted:
+                        frame("timeout" if cut else ("ok" if kind == "end" else "fault"), None if cut else seq)
+                    frame_no += 1
+                    n, fseq, lseq, fus, lus, cut, emitted = 0, None, None, None, None, False, False
+        state.update((next_seq, frame_no, n, fseq, lseq, fus, lus, cut, emitted, json.dumps(pending)))
+        if n > 0 and not emitted:
+            state.setTimeoutTimestamp(int((fus + limit_us) // 1000) + 1)
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in FRAME_OUT.split(", ")])
+
+    return step
+
+
+def frame_stream(lines: DataFrame, timeout_s: float = FRAME_TIMEOUT_S, lateness: str = "1 hour") -> DataFrame:
+    """Frames of every device as they close: at end (ok), fault, or when the
+    event-time watermark passes the open frame's first sample plus the
+    deadline (timeout). ``lines`` must carry ``kind`` from ``parse_lines``."""
+    prepared = lines.select(
+        "device_id", "seq", "kind", F.unix_micros("ts").alias("ts_us"), "ts", *CHANNELS
+    ).withWatermark("ts", lateness)
+    return prepared.groupBy("device_id").applyInPandasWithState(
+        _frame_fn(timeout_s), FRAME_OUT, FRAME_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def frames_table(df: DataFrame) -> DataFrame:
+    return df.select(
+        "device_id",
+        "frame_no",
+        "status",
+        "n_samples",
+        "first_seq",
+        "last_seq",
+        F.timestamp_micros("first_us").alias("first_ts"),
+        F.timestamp_micros("last_us").alias("last_ts"),
+        "end_seq",
+    )
+
+
+# ---------------------------------------------------------------------------
+# Count windows
+
+WINDOW_OUT = (
+    "device_id string, window_no long, first_seq long, last_seq long, first_us long, last_us long, "
+    "n_ticks int, ticks array<double>"
+)
+WINDOW_STATE = (
+    "next_seq long, tick long, first_seq long, first_us long, last_seq long, last_us long, n int, "
+    "ticks array<double>, pending string"
+)
+
+
+def _window_fn(size: int, gap: int):
+    period = size + gap
+
+    def step(key, batches, state):
+        device = key[0]
+        if state.exists:
+            next_seq, tick, fseq, fus, lseq, lus, n, ticks, pending = state.get
+            ticks = list(ticks) if ticks is not None else []
+            pending = json.loads(pending)
+        else:
+            next_seq, tick, fseq, fus, lseq, lus, n, ticks, pending = 0, 0, None, None, None, None, 0, [], []
+        fresh = pd.concat(list(batches), ignore_index=True)
+        ready, pending, next_seq = _take_in_order(pending, fresh, next_seq)
+        out = []
+        for seq, kind, us, *values in ready:
+            if kind != "sample":
+                continue
+            pos = tick % period
+            if pos < size:
+                if pos == 0:
+                    fseq, fus, n, ticks = seq, us, 0, []
+                n, lseq, lus = n + 1, seq, us
+                ticks.extend(float("nan") if v is None else float(v) for v in values)
+                if n == size:
+                    out.append((device, tick // period, fseq, lseq, fus, lus, n, list(ticks)))
+                    fseq, fus, n, ticks = None, None, 0, []
+            tick += 1
+        state.update((next_seq, tick, fseq, fus, lseq, lus, n, ticks, json.dumps(pending)))
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in WINDOW_OUT.split(", ")])
+
+    return step
+
+
+def window_stream(lines: DataFrame, size: int = 250, gap: int = 0) -> DataFrame:
+    """Fixed-count windows of every device's sample ticks, emitted when all
+    their ticks have arrived, with the channel values packed tick-major.
+    The carried buffer per device is at most one window of ticks."""
+    prepared = lines.select("device_id", "seq", "kind", F.unix_micros("ts").alias("ts_us"), *CHANNELS)
+    return prepared.groupBy("device_id").applyInPandasWithState(
+        _window_fn(size, gap), WINDOW_OUT, WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def windows_table(df: DataFrame) -> DataFrame:
+    return df.select(
+        "device_id",
+        "window_no",
+        "first_seq",
+        "last_seq",
+        F.timestamp_micros("first_us").alias("first_ts"),
+        F.timestamp_micros("last_us").alias("last_ts"),
+        "n_ticks",
+    )
+
+
+def window_samples(windows: DataFrame) -> DataFrame:
+    """Sample rows of packed windows: one recording per window, its ticks in
+    seq order, ready for the batch featurizer."""
+    width = len(CHANNELS)
+    exploded = windows.select(
+        F.concat_ws("#", "device_id", F.col("window_no").cast("string")).alias("source_file"),
+        "device_id",
+        "window_no",
+        F.posexplode(
+            F.transform(F.sequence(F.lit(0), (F.size("ticks") / width).cast("int") - 1), lambda k: F.slice("ticks", k * width + 1, width))
+        ).alias("sample_idx", "_v"),
+    )
+    return exploded.select(
+        "source_file",
+        "device_id",
+        "window_no",
+        F.lit(None).cast("string").alias("label"),
+        "sample_idx",
+        *[F.col("_v")[i].alias(c) for i, c in enumerate(CHANNELS)],
+    )
+
+
+def run_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> None:
+    """Run a stream over everything available now into a Parquet sink; the
+    checkpoint makes a rerun continue where it stopped."""
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
