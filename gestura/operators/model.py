@@ -122,17 +122,22 @@ class Scaler:
 
 def fit_scaler(train: DataFrame, names: list[str], col: str = "features") -> Scaler:
     """Mean and population standard deviation of each position over the
-    training rows, in one aggregate with a partial stage."""
+    training rows: one aggregate keyed by position (a partial stage on every
+    task, then one small row per position), so the plan stays narrow however
+    wide the feature vector is."""
     width = len(names)
     if train.limit(1).count() == 0:
         raise ValueError("cannot fit a scaler without training rows")
-    aggs = []
-    for i in range(width):
-        x = F.col(col)[i]
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    row = train.agg(*aggs).first()
-    mean = np.array([row[f"m{i}"] for i in range(width)], dtype=np.float64)
-    std = np.array([row[f"s{i}"] for i in range(width)], dtype=np.float64)
+    stats = (
+        train.select(F.posexplode(col).alias("pos", "x"))
+        .groupBy("pos")
+        .agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s"))
+        .toPandas()
+        .set_index("pos")
+        .reindex(range(width))
+    )
+    mean = stats["m"].to_numpy(dtype=np.float64)
+    std = stats["s"].to_numpy(dtype=np.float64)
     scale = np.where(std == 0, 1.0, std)
     return Scaler(mean, scale, list(names))
 
