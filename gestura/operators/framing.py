@@ -35,36 +35,45 @@ SEQ_BLOCK = 1 << 16
 KINDS = ("sample", "ready", "end", "fault", "blank", "malformed")
 
 
+# White space that a line or field may be padded with (that of ``\s``).
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def _strip(c) -> F.Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Adds ``kind`` and the six channels (doubles for samples, else null).
 
-    Every input row is kept, copies included."""
-    text = _strip(F.col("line"))
-    fields = F.transform(F.split(text, ",", -1), _strip)
-    is_sample = (F.size(fields) == len(CHANNELS)) & F.forall(fields, lambda x: x.rlike(NUMBER_FIELD))
+    Every input row is kept, copies included. The stripped text and its
+    fields are projected once and then referenced, so each line is stripped
+    and split a single time."""
+    text = lines.withColumn("_t", _strip(F.col("line")))
+    split = text.withColumn("_f", F.transform(F.split(F.col("_t"), ",", -1), _strip))
+    is_sample = (F.size("_f") == len(CHANNELS)) & F.forall("_f", lambda x: x.rlike(NUMBER_FIELD))
+    t = F.col("_t")
     kind = (
-        F.when(text == "", "blank")
-        .when(text == READY_MARKER, "ready")
-        .when(text == END_MARKER, "end")
-        .when(text == FAULT_MARKER, "fault")
+        F.when(t == "", "blank")
+        .when(t == READY_MARKER, "ready")
+        .when(t == END_MARKER, "end")
+        .when(t == FAULT_MARKER, "fault")
         .when(is_sample, "sample")
         .otherwise("malformed")
     )
-    out = lines.withColumn("kind", kind).withColumn("_f", fields)
-    for i, c in enumerate(CHANNELS):
-        out = out.withColumn(
-            c, F.when(F.col("kind") == "sample", _to_double(F.col("_f")[i])).otherwise(F.lit(None).cast("double"))
-        )
-    return out.drop("_f")
+    out = split.withColumn("kind", kind)
+    sample = F.col("kind") == "sample"
+    return out.select(
+        *[c for c in lines.columns],
+        "kind",
+        *[F.when(sample, _to_double(F.col("_f")[i])).otherwise(F.lit(None).cast("double")).alias(c)
+          for i, c in enumerate(CHANNELS)],
+    )
 
 
 def _to_double(field: F.Column) -> F.Column:
     """A checked numeric field as a double; a signed nan is NaN as well."""
-    return F.when(field.rlike(r"(?i)^[+-]?nan$"), F.lit(float("nan"))).otherwise(field.try_cast("double"))
+    return F.when(F.lower(field).isin("+nan", "-nan"), F.lit(float("nan"))).otherwise(field.try_cast("double"))
 
 
 def distinct_lines(parsed: DataFrame) -> DataFrame:
