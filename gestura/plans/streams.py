@@ -12,30 +12,36 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gestura.config import CAPTURED_ORIGIN, CHANNELS, MAX_SAMPLES, MIN_SAMPLES
+from gestura.functions.labels import label_slug, trim_label
 from gestura.operators import framing
 from gestura.operators import model as mdl
+from gestura.operators.ranking import rank_within_groups
+from gestura.plans.curation import load_samples
+from gestura.plans.devices import BENCH_DEVICE, BENCH_LABEL
 from gestura.plans.modeling import STORED_MODEL, classify, stored_model
 from gestura.session import work_dir
+from gestura.sources.tables import read_table
 from gestura.streaming import devices as sd
 
 WINDOW_SIZE = 250
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
+def device_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     return framing.parse_lines(sd.stream_lines(spark, os.path.join(folder, "device_lines.parquet")))
 
 
 def stream_device_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Frames of every device's log, each emitted once when it closes."""
     out = work_dir(spark, "stream-frames")
-    sd.run_to_sink(sd.frame_stream(_lines(spark, folder)), os.path.join(out, "frames"), os.path.join(out, "_checkpoint"))
+    sd.run_to_sink(sd.frame_stream(device_line_stream(spark, folder)), os.path.join(out, "frames"), os.path.join(out, "_checkpoint"))
     return sd.frames_table(spark.read.parquet(os.path.join(out, "frames")))
 
 
 def stream_count_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed-count windows of every device's ticks, each emitted once."""
     out = work_dir(spark, "stream-windows")
-    sd.run_to_sink(sd.window_stream(_lines(spark, folder), WINDOW_SIZE), os.path.join(out, "windows"),
+    sd.run_to_sink(sd.window_stream(device_line_stream(spark, folder), WINDOW_SIZE), os.path.join(out, "windows"),
                    os.path.join(out, "_checkpoint"))
     return sd.windows_table(spark.read.parquet(os.path.join(out, "windows")))
 
@@ -62,7 +68,7 @@ def stream_classify_windows(spark: SparkSession, folder: str, model_id: str = ST
         score_windows(batch, model).write.mode("overwrite").parquet(os.path.join(scores, f"batch={batch_id}"))
 
     query = (
-        sd.window_stream(_lines(spark, folder), WINDOW_SIZE)
+        sd.window_stream(device_line_stream(spark, folder), WINDOW_SIZE)
         .writeStream.foreachBatch(score_batch)
         .option("checkpointLocation", os.path.join(out, "_checkpoint"))
         .trigger(availableNow=True)
@@ -73,3 +79,138 @@ def stream_classify_windows(spark: SparkSession, folder: str, model_id: str = ST
     if not os.path.isdir(scores):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(scores).select("device_id", "window_no", "pred_idx", "pred_label", "score")
+
+
+# ---------------------------------------------------------------------------
+# Resumable collection campaign
+
+
+def _unpack(frames: DataFrame) -> DataFrame:
+    """One row per kept sample of each frame, in seq order."""
+    width = len(CHANNELS)
+    rows = frames.select(
+        "*",
+        F.posexplode(
+            F.transform(
+                F.sequence(F.lit(0), (F.size("ticks") / width).cast("int") - 1),
+                lambda k: F.slice("ticks", k * width + 1, width),
+            )
+        ).alias("sample_idx", "_v"),
+    )
+    return rows.select(
+        *[c for c in frames.columns if c != "ticks"],
+        F.col("sample_idx").cast("int"),
+        *[F.col("_v")[i].alias(c) for i, c in enumerate(CHANNELS)],
+    )
+
+
+def collect_batch(
+    frames: DataFrame,
+    device_labels: DataFrame,
+    targets: DataFrame,
+    collected: DataFrame,
+    existing_counts: DataFrame,
+    min_n: int = MIN_SAMPLES,
+    max_n: int = MAX_SAMPLES,
+) -> DataFrame:
+    """Sample rows of the frames of one micro-batch that the campaign keeps.
+
+    A frame is kept when it closed at an end marker with ``min_n`` to
+    ``max_n`` samples, all finite, its device is filed under an expected
+    label, and the label has fewer than its quota of ``collected``
+    recordings: frames of a label are ranked by first sample time, then
+    device and frame, and only the first ``quota - collected`` are kept. Ids
+    continue each label's numbering past the export (``existing_counts``) and
+    what the campaign already stored."""
+    finite = F.forall("ticks", lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    valid = frames.filter(
+        (F.col("status") == "ok") & F.col("n_samples").between(min_n, max_n) & finite
+    ).join(device_labels, "device_id")
+    done = collected.groupBy("label").agg(F.count_distinct("source_file").alias("_done"))
+    campaign = (
+        targets.select("label", "quota")
+        .join(done, "label", "left")
+        .join(existing_counts, "label", "left")
+        .select(
+            "label",
+            (F.col("quota") - F.coalesce("_done", F.lit(0))).alias("_room"),
+            (F.coalesce("_done", F.lit(0)) + F.coalesce("_existing", F.lit(0))).alias("_base"),
+        )
+    )
+    day = F.floor(F.col("first_us") / F.lit(86_400_000_000)).cast("long")
+    ranked = rank_within_groups(
+        valid.join(campaign, "label").withColumn("_day", day), ["label"], ["first_us", "device_id", "frame_no"], "_day", "_r"
+    ).filter(F.col("_r") <= F.col("_room"))
+    first_ts = F.timestamp_micros("first_us")
+    stamp = F.date_format(F.convert_timezone(F.lit("UTC"), F.current_timezone(), first_ts), "yyyyMMdd_HHmmss_SSSSSS")
+    tagged = ranked.select(
+        "device_id",
+        "frame_no",
+        F.concat_ws(
+            "_", label_slug("label"), F.format_string("%03d", (F.col("_base") + F.col("_r")).cast("long")), stamp
+        ).alias("source_file"),
+        "label",
+        F.lit(CAPTURED_ORIGIN).alias("origine"),
+        "ticks",
+    )
+    return _unpack(tagged).select("source_file", "label", "origine", "sample_idx", *CHANNELS, "device_id", "frame_no")
+
+
+COLLECTED_SCHEMA = (
+    "source_file string, label string, origine string, sample_idx int, "
+    + ", ".join(f"{c} double" for c in CHANNELS)
+    + ", device_id string, frame_no long"
+)
+
+
+def collect_campaign(
+    spark: SparkSession, lines: DataFrame, device_labels: DataFrame, targets: DataFrame, existing: DataFrame, out: str
+) -> DataFrame:
+    """Run the collection stream over ``lines`` into ``out``.
+
+    Each micro-batch stores its kept recordings under its batch id and
+    counts only what earlier batches stored, so a replayed batch rewrites the
+    same rows and a restarted campaign resumes where it stopped."""
+    store = os.path.join(out, "recordings")
+    counts = (
+        existing.select(trim_label("label").alias("label"), "source_file")
+        .groupBy("label")
+        .agg(F.count_distinct("source_file").alias("_existing"))
+    )
+
+    def earlier(batch_id: int) -> DataFrame:
+        if not os.path.isdir(store):
+            return spark.createDataFrame([], COLLECTED_SCHEMA + ", batch long")
+        return spark.read.schema(COLLECTED_SCHEMA + ", batch long").parquet(store).filter(F.col("batch") < batch_id)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        rows = collect_batch(batch, device_labels, targets, earlier(batch_id), counts)
+        rows.write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
+
+    query = (
+        sd.frame_stream(lines, keep_samples=True)
+        .writeStream.foreachBatch(keep)
+        .option("checkpointLocation", os.path.join(out, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(COLLECTED_SCHEMA + ", batch long").parquet(store) if os.path.isdir(store) else (
+        spark.createDataFrame([], COLLECTED_SCHEMA + ", batch long")
+    )
+
+
+def collect_campaign_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The campaign over the device logs: the bench board's valid captures are
+    filed under its class until that class has its quota of new recordings."""
+    device_labels = spark.createDataFrame([(BENCH_DEVICE, BENCH_LABEL)], "device_id string, label string")
+    out = work_dir(spark, "campaign")
+    collected = collect_campaign(
+        spark,
+        device_line_stream(spark, folder),
+        device_labels,
+        read_table(spark, folder, "campaign_targets"),
+        load_samples(spark, folder),
+        out,
+    )
+    return collected.select(*[c.split()[0] for c in COLLECTED_SCHEMA.split(", ")])

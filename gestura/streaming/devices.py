@@ -66,28 +66,31 @@ def _take_in_order(pending: list, fresh: pd.DataFrame, next_seq: int):
 
 FRAME_OUT = (
     "device_id string, frame_no long, status string, n_samples long, first_seq long, last_seq long, "
-    "first_us long, last_us long, end_seq long"
+    "first_us long, last_us long, end_seq long, ticks array<double>"
 )
 FRAME_STATE = (
     "next_seq long, frame_no long, n long, first_seq long, last_seq long, first_us long, last_us long, "
-    "cut boolean, emitted boolean, pending string"
+    "cut boolean, emitted boolean, ticks array<double>, pending string"
 )
 
 
-def _frame_fn(timeout_s: float):
+def _frame_fn(timeout_s: float, keep_samples: bool):
     limit_us = int(round(timeout_s * 1_000_000))
 
     def step(key, batches, state):
         device = key[0]
         if state.exists:
-            next_seq, frame_no, n, fseq, lseq, fus, lus, cut, emitted, pending = state.get
+            next_seq, frame_no, n, fseq, lseq, fus, lus, cut, emitted, ticks, pending = state.get
+            ticks = list(ticks) if ticks is not None else []
             pending = json.loads(pending)
         else:
-            next_seq, frame_no, n, fseq, lseq, fus, lus, cut, emitted, pending = 0, 0, 0, None, None, None, None, False, False, []
+            next_seq, frame_no, n, fseq, lseq, fus, lus, cut, emitted, ticks, pending = (
+                0, 0, 0, None, None, None, None, False, False, [], []
+            )
         out = []
 
         def frame(status, end_seq):
-            out.append((device, frame_no, status, n, fseq, lseq, fus, lus, end_seq))
+            out.append((device, frame_no, status, n, fseq, lseq, fus, lus, end_seq, list(ticks) if keep_samples else None))
 
         if state.hasTimedOut:
             if n > 0 and not emitted:
@@ -96,7 +99,7 @@ def _frame_fn(timeout_s: float):
         else:
             fresh = pd.concat(list(batches), ignore_index=True)
             ready, pending, next_seq = _take_in_order(pending, fresh, next_seq)
-            for seq, kind, us, *_ in ready:
+            for seq, kind, us, *values in ready:
                 if kind == "sample":
                     if cut:
                         continue
@@ -106,12 +109,16 @@ def _frame_fn(timeout_s: float):
                     if n == 0:
                         fseq, fus = seq, us
                     n, lseq, lus = n + 1, seq, us
+                    if keep_samples:
+                        ticks.extend(float("nan") if v is None else float(v) for v in values)
                 elif kind in ("end", "fault"):
                     if not emitted:
                         frame("timeout" if cut else ("ok" if kind == "end" else "fault"), None if cut else seq)
                     frame_no += 1
-                    n, fseq, lseq, fus, lus, cut, emitted = 0, None, None, None, None, False, False
-        state.update((next_seq, frame_no, n, fseq, lseq, fus, lus, cut, emitted, json.dumps(pending)))
+                    n, fseq, lseq, fus, lus, cut, emitted, ticks = 0, None, None, None, None, False, False, []
+        if emitted:
+            ticks = []
+        state.update((next_seq, frame_no, n, fseq, lseq, fus, lus, cut, emitted, ticks, json.dumps(pending)))
         if n > 0 and not emitted:
             state.setTimeoutTimestamp(int((fus + limit_us) // 1000) + 1)
         yield pd.DataFrame(out, columns=[c.split()[0] for c in FRAME_OUT.split(", ")])
@@ -119,15 +126,19 @@ def _frame_fn(timeout_s: float):
     return step
 
 
-def frame_stream(lines: DataFrame, timeout_s: float = FRAME_TIMEOUT_S, lateness: str = "1 hour") -> DataFrame:
+def frame_stream(
+    lines: DataFrame, timeout_s: float = FRAME_TIMEOUT_S, lateness: str = "1 hour", keep_samples: bool = False
+) -> DataFrame:
     """Frames of every device as they close: at end (ok), fault, or when the
     event-time watermark passes the open frame's first sample plus the
-    deadline (timeout). ``lines`` must carry ``kind`` from ``parse_lines``."""
+    deadline (timeout). ``lines`` must carry ``kind`` from ``parse_lines``.
+    With ``keep_samples`` each frame carries its kept samples packed
+    tick-major in ``ticks``; the deadline bounds how many a frame holds."""
     prepared = lines.select(
         "device_id", "seq", "kind", F.unix_micros("ts").alias("ts_us"), "ts", *CHANNELS
     ).withWatermark("ts", lateness)
     return prepared.groupBy("device_id").applyInPandasWithState(
-        _frame_fn(timeout_s), FRAME_OUT, FRAME_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _frame_fn(timeout_s, keep_samples), FRAME_OUT, FRAME_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
