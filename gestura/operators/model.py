@@ -76,15 +76,22 @@ def assemble(features: DataFrame, assignment: DataFrame) -> tuple[DataFrame, Dat
 # Label codes, scaler and class weights
 
 
+MAX_CLASSES = 10_000
+
+
 def fit_classes(train: DataFrame) -> list[str]:
-    """Distinct training labels sorted by code point: the class list."""
-    rows = train.select("label").distinct().orderBy("label").collect()
+    """Distinct training labels sorted by code point: the class list. The
+    list becomes the network's output layer, so it must stay model-sized."""
+    rows = train.select("label").distinct().orderBy("label").limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise LabelError(f"more than {MAX_CLASSES} distinct training labels")
     return [r["label"] for r in rows]
 
 
 def encode_labels(df: DataFrame, classes: list[str]) -> DataFrame:
     """Adds ``label_idx``; fails naming any label that is not a class."""
-    unknown = [r["label"] for r in df.select("label").distinct().filter(~F.col("label").isin(*classes)).collect()]
+    unseen = df.select("label").distinct().filter(~F.col("label").isin(*classes))
+    unknown = [r["label"] for r in unseen.limit(50).collect()]
     if unknown:
         raise LabelError(f"labels not seen in training: {', '.join(sorted(map(str, unknown)))}")
     return df.withColumn("label_idx", class_code(classes))
