@@ -18,6 +18,7 @@ from gestura.operators import metrics, model as mdl, splits
 from gestura.operators.training import Network, TrainConfig, history_frame, train_network, widen_output
 from gestura.plans.signals import OK_ROWS_CTE, ok_rows
 from gestura.plans.splits import THREE_WAY_SPLIT_SQL, ok_recordings
+from gestura.session import cut_lineage
 from gestura.sources.tables import read_table
 
 STORED_MODEL = "m2026_04_b"
@@ -56,7 +57,10 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 def prepared(spark: SparkSession, folder: str):
     """(rows with label_idx, classes): assembled rows coded by training labels."""
     rows, _ = assembled(spark, folder)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # Written once to the shared checkpoint folder: every later step (codes,
+    # scaler, training, reports) starts from this small table instead of
+    # re-planning and recomputing curation, features and split.
+    rows = cut_lineage(rows)
     classes = mdl.fit_classes(rows.filter(F.col("split") == "train"))
     return mdl.encode_labels(rows, classes), classes
 
@@ -205,7 +209,7 @@ def _report(coded: DataFrame, model: mdl.GestureModel, split_names, model_id: st
         F.col("label_idx").alias("true_idx"),
         "probability",
     )
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    scored = cut_lineage(scored)
     card = spark.createDataFrame([(model_id, list(model.labels))], "model_id string, labels array<string>")
     return metrics.metrics_report(scored, card), metrics.confusion_matrix(scored, card)
 
@@ -242,7 +246,7 @@ def fine_tuned(spark: SparkSession, folder: str, base_id: str = STORED_MODEL, mi
     assigned, _ = splits.three_way_split(recs, 0.2, 0.2, 42, min_per_label)
     feats = mdl.featurize_for(ok_rows(spark, folder), base)
     rows, _ = mdl.assemble(feats, assigned)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cut_lineage(rows)
     classes = mdl.fit_classes(rows)
     new = [c for c in classes if c not in base.labels]
     gone = [c for c in base.labels if c not in classes]
