@@ -9,20 +9,24 @@ maximisation on word counts.
 from __future__ import annotations
 
 import base64
-import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gestura.llm.shared import Scratch, map_rows
+from gestura.llm.shared import Scratch, map_rows, regrouped, small_batches
 
 #: Runs of letters.
 WORD = re.compile(r"[^\W\d_]+")
-#: Longest piece, probability of a character that no piece covers, and words a worker remembers.
-PIECE_CHARS, UNKNOWN, CACHE_WORDS = 8, 1e-7, 300_000
+#: Longest piece, and probability of a character that no piece covers.
+PIECE_CHARS, UNKNOWN = 6, 1e-7
+#: Base of the polynomial hash of strings.
+HASH_BASE = 0x9E3779B97F4A7C15
 UNDETERMINED = "und"
 
 
@@ -47,19 +51,62 @@ def spans_of(word: str, pieces) -> list[tuple[int, int, str]]:
     return found
 
 
-def word_score(word: str, pieces: dict[str, tuple[float, ...]], languages: int) -> np.ndarray:
-    """The log-probability of a word in each language, summed over its segmentations."""
-    total, log = np.zeros((len(word) + 1, languages)), 0.0
-    total[0] = 1.0
-    unknown = np.full(languages, UNKNOWN)
-    for start, end, piece in spans_of(word, pieces):
-        total[end] += total[start] * (pieces[piece] if piece else unknown)
-        if len(word) > 40 and end == start + 1:  # keep very long words from vanishing
-            top = total[start : start + PIECE_CHARS + 1].max()
-            if 0 < top < 1e-100:
-                total[start:] /= top
-                log += math.log(top)
-    return np.log(np.maximum(total[-1], 1e-300)) + log
+class WordScorer:
+    """Scores many words at once: the forward algorithm goes along all of them in step."""
+
+    def __init__(self, pieces: dict[str, tuple[float, ...]], languages: int):
+        hashes = np.array([self.hash_of(x) for x in pieces], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.languages = hashes[order], languages
+        # Row 0 stands for strings that are no piece.
+        self.probability = np.vstack([np.zeros((1, languages)), np.array(list(pieces.values())).reshape(-1, languages)[order]])
+
+    @staticmethod
+    def hash_of(text: str) -> int:
+        value = 0
+        for char in text:
+            value = (value * HASH_BASE + ord(char) + 1) % 2**64
+        return value
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.hashes, hashes)
+        at[at == len(self.hashes)] = 0
+        return np.where(self.hashes[at] == hashes, at + 1, 0)
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """The log-probability of each word in each language, summed over its segmentations."""
+        out = np.zeros((len(words), self.languages))
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(lengths, kind="stable")
+        start = 0
+        while start < len(order):  # words of similar length go together, so little is padding
+            longest = max(16, int(lengths[order[start]] * 1.25))
+            end = min(np.searchsorted(lengths[order], longest, "right"), start + max(1, 60_000 // longest))
+            some = order[start:end]
+            out[some] = self._forward([words[i] for i in some], lengths[some])
+            start = end
+        return out
+
+    def _forward(self, words: list[str], lengths: np.ndarray) -> np.ndarray:
+        width = int(lengths[-1])
+        codes = np.array(words, f"U{max(1, width)}").view(np.uint32).reshape(len(words), -1).T.astype(np.uint64) + np.uint64(1)
+        total, logs = np.zeros((width + 1, len(words), self.languages)), np.zeros(len(words))
+        total[0] = 1.0
+        ended = np.zeros((len(words), self.languages))
+        hashes: list[np.ndarray] = []  # of the strings of 1, 2, ... characters that end here
+        for at in range(width):
+            hashes = [codes[at], *(h * np.uint64(HASH_BASE) + codes[at] for h in hashes[: PIECE_CHARS - 1])]
+            for size, ids in enumerate(map(self.look_up, hashes), 1):
+                p = self.probability[ids]
+                total[at + 1] += total[at + 1 - size] * (np.where(ids[:, None] > 0, p, UNKNOWN) if size == 1 else p)
+            if at % 16 == 15:  # keep long words from vanishing
+                recent = total[max(0, at + 2 - PIECE_CHARS) : at + 2]
+                top = recent.max(axis=(0, 2))
+                recent /= top[:, None]
+                logs += np.log(top)
+            done = lengths == at + 1
+            ended[done] = np.log(np.maximum(total[at + 1, done], 1e-300)) + logs[done, None]
+        return ended
 
 
 def expected_pieces(word: str, probability: dict[str, float]) -> dict[str, float]:
@@ -145,31 +192,30 @@ def predict(docs: DataFrame, model: tuple[list[str], dict[str, tuple[float, ...]
     """
     languages, pieces = model
 
-    def make():
-        known: dict[str, np.ndarray] = {}
-
-        def score(text):
-            words = words_of(text)
-            if not words or not languages or not any(map(str.isalpha, text)):
-                return UNDETERMINED, 0.0
-            if len(known) > CACHE_WORDS:
-                known.clear()
-            for word in set(words):
-                if word not in known:
-                    known[word] = word_score(word, pieces, len(languages))
-            total = np.sum([known[word] for word in words], axis=0)
-            odds = np.exp(total - total.max())
-            best = int(odds.argmax())
-            return languages[best], float(odds[best] / odds.sum())
-
-        def run(rows):
-            found = [score(text) for text in rows["text"]]
-            return {"doc_id": rows["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]}
-
-        return run
-
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = WordScorer(pieces, len(languages))
+        for rows in regrouped(batches):
+            texts = pc.utf8_lower(pc.fill_null(rows.column(1).cast(pa.large_string()), ""))
+            words = pc.split_pattern_regex(texts, r"[^\p{L}]+")
+            coded = words.flatten().dictionary_encode()
+            table = coded.dictionary.to_pylist()
+            known = np.array([bool(x) for x in table])
+            scores = scorer.scores([" " + x if x else "" for x in table])
+            codes, starts = coded.indices.to_numpy(), words.offsets.to_numpy()[:-1]
+            total = np.add.reduceat(scores[codes], starts)
+            odds = np.exp(total - total.max(axis=1, keepdims=True))
+            best, lettered = odds.argmax(axis=1), np.logical_or.reduceat(known[codes], starts)
+            yield pa.RecordBatch.from_arrays([
+                rows.column(0),
+                pa.array([languages[i] if good else UNDETERMINED for i, good in zip(best, lettered, strict=True)]),
+                pa.array(np.where(lettered, odds.max(axis=1) / odds.sum(axis=1), 0.0)),
+            ], names=["doc_id", "lang_pred", "score"])
+
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return map_rows(texts, make, "doc_id long, lang_pred string, score double")
+    if not languages:
+        return texts.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return texts.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
 def held_out(id_col: Column) -> Column:
