@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gestura.llm.linking import connected_components, link_groups, shared_groups
 from gestura.llm.minhash import set_comparer
@@ -67,18 +68,18 @@ def line_comparer(percent: int):
     return comparer
 
 
-def similar_lines(lines: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
-    """(``id``, ``component``) of lines that are like another one; ``lines`` has (``line_key``, ``line``)."""
+def similar_lines(lines: DataFrame, banded: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """(``line_key``, ``component``) of lines that are like another one.
 
-    def make():
-        return lambda rows: {"id": rows["line_key"], "bands": list(band_keys(rows["line"]))}
-
-    banded = scratch.table(map_rows(lines, make, "id long, bands array<long>", rows=10_000), "bands")
-    groups = scratch.table(shared_groups(banded.select(F.explode("bands").alias("group_key"), "id"), scratch), "groups")
+    ``lines`` has (``line_key``, ``line``), ``banded`` (``line_key``, ``bands``).
+    """
+    members = banded.select(F.explode("bands").alias("group_key"), F.col("line_key").alias("id"))
+    groups = scratch.table(shared_groups(members, scratch), "groups")
     wanted = small_side(groups.select(F.col("id").alias("line_key")).distinct())
     texts = lines.join(wanted, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line"))
     payloads = texts.select(F.col("line_key").alias("id"), F.col("line").cast("binary").alias("payload"))
-    return connected_components(link_groups(groups, payloads, line_comparer(percent)), scratch, "lines")
+    links = link_groups(groups, payloads, line_comparer(percent))
+    return connected_components(links, scratch, "lines").withColumnRenamed("id", "line_key")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -101,12 +102,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .filter("doc_id is not null and line != ''")
         .withColumn("line_key", F.xxhash64("line"))
     )
-    components = similar_lines(lines.select("line_key", "line"), scratch, percent)
-    placed = lines.select("doc_id", "line_no", "line_key")
-    placed = scratch.table(
-        placed.join(small_side(components.withColumnRenamed("id", "line_key")), "line_key", "left")
-        .selectExpr("doc_id", "line_no", "coalesce(component, line_key) component"),
-        "placed",
+
+    def make():
+        return lambda rows: {k: rows[k] for k in ("doc_id", "line_no", "line_key")} | {"bands": list(band_keys(rows["line"]))}
+
+    schema = T.StructType([lines.schema["doc_id"], *T._parse_datatype_string("line_no int, line_key long, bands array<long>").fields])
+    banded = scratch.table(map_rows(lines, make, schema, rows=10_000), "bands")
+    components = similar_lines(lines.select("line_key", "line"), banded, scratch, percent)
+    placed = (
+        banded.select("doc_id", "line_no", "line_key")
+        .join(small_side(components), "line_key", "left")
+        .selectExpr("doc_id", "line_no", "coalesce(component, line_key) component")
     )
     first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     dropped = scratch.result(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gestura.llm.shared import Scratch
+from gestura.llm.shared import Scratch, small_batches, small_side
 
 #: Rows of a block; two blocks meet in a task.
 BLOCK_ROWS = 1000
@@ -28,7 +28,8 @@ def shared_groups(members: DataFrame, scratch: Scratch) -> DataFrame:
     """
     # Most groups have one id; they go before anything is gathered by group.
     busy = members.groupBy("group_key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    shared = scratch.table(members.join(busy.select("group_key"), "group_key", "left_semi").distinct(), "shared")
+    busy = scratch.table(busy.select("group_key"), "busy")
+    shared = scratch.table(members.join(small_side(busy), "group_key", "left_semi").distinct(), "shared")
     sizes = shared.groupBy("group_key").agg(F.count("*").alias("size"), F.expr("bit_xor(xxhash64(id))").alias("ids_hash"))
     return shared.join(sizes, "group_key").select(F.xxhash64("size", "ids_hash").alias("group_key"), "id", "size").distinct()
 
@@ -104,6 +105,7 @@ def link_groups(
             if len(links):
                 yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
+    small_batches(groups.sparkSession)
     keys = ["group_key", "lo", "hi"]
     dealt = paired_blocks(groups, payloads, block_rows).repartition(*keys).sortWithinPartitions(*keys)
     return dealt.mapInArrow(run, "a long, b long").distinct()
