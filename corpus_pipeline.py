@@ -62,8 +62,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     Returns (``doc_id``, ``n_tokens``, ``n_bytes``, ``ids`` as little-endian unsigned
     32-bit integers).
     """
-    ranks = _ranks()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    decoded = byte_bpe.encode(docs, _ranks(), decoded=True)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.length("decoded").cast("long").alias("n_bytes"), "ids")
 
 

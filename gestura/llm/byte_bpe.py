@@ -65,8 +65,8 @@ def _packed_ids(df: DataFrame, rank_file: bytes, pattern: str, keys: str) -> Dat
     return map_rows(df.select(*names, "text"), make, f"{keys}, ids binary")
 
 
-def _long_texts(texts: DataFrame, rank_file: bytes, pattern: str, chunk: int, overlap: int) -> DataFrame:
-    """(``text_key``, ``ids``) of each distinct text, by overlapping chunks."""
+def _long_texts(texts: DataFrame, rank_file: bytes, pattern: str, chunk: int, overlap: int, decoded: bool) -> DataFrame:
+    """(``text_key``, ``ids``, and ``decoded`` if asked for) of each distinct text, by overlapping chunks."""
     chunks = (
         texts.select("text_key", F.posexplode(F.expr(f"transform(sequence(0, length(text) - 1, {chunk}), x -> substring(text, x + 1, {chunk + overlap}))")))
         .toDF("text_key", "k", "text")
@@ -104,28 +104,50 @@ def _long_texts(texts: DataFrame, rank_file: bytes, pattern: str, chunk: int, ov
     encoded = _packed_ids(pieces, rank_file, pattern, "text_key string, piece int")
 
     def join():
-        return lambda rows: {"text_key": rows["text_key"], "ids": [b"".join(x["ids"] for x in parts) for parts in rows["parts"]]}
+        tokens = encoder(rank_file, pattern)
+
+        def run(rows):
+            ids = [b"".join(x["ids"] for x in parts) for parts in rows["parts"]]
+            return {"text_key": rows["text_key"], "ids": ids, "decoded": [decode_ids(tokens, x) for x in ids] if decoded else ids}
+
+        return run
 
     joined = encoded.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("piece", "ids"))).alias("parts"))
-    return map_rows(joined, join, "text_key string, ids binary", rows=10)
+    return map_rows(joined, join, "text_key string, ids binary" + ", decoded binary" * decoded, rows=10)
 
 
 def encode(
     docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text",
-    pattern: str = PATTERN, chunk: int = CHUNK, overlap: int = OVERLAP,
+    pattern: str = PATTERN, chunk: int = CHUNK, overlap: int = OVERLAP, decoded: bool = False,
 ) -> DataFrame:
     """Encode whole texts, without special tokens.
 
     Returns one row for each document row: (``doc_id``, ``ids`` binary), the ids as
-    little-endian unsigned 32-bit integers. Null and empty texts have none. Ids of
-    documents may repeat or be null; other columns are ignored.
+    little-endian unsigned 32-bit integers, and with ``decoded`` also the bytes that the
+    ids stand for. Null and empty texts have no ids. Ids of documents may repeat or be
+    null; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     long = F.coalesce(F.length("text"), F.lit(0)) > chunk
-    short = _packed_ids(texts.filter(~long), rank_file, pattern, "doc_id long")
+
+    def make():
+        tokens = encoder(rank_file, pattern)
+
+        def run(rows):
+            ids = [np.array(tokens.encode_ordinary(text) if text else (), "<u4").tobytes() for text in rows["text"]]
+            return {"doc_id": rows["doc_id"], "ids": ids, "decoded": [decode_ids(tokens, x) for x in ids] if decoded else ids}
+
+        return run
+
+    short = map_rows(texts.filter(~long), make, "doc_id long, ids binary" + ", decoded binary" * decoded)
     keyed = texts.filter(long).withColumn("text_key", F.sha2("text", 256))
-    whole = keyed.select("doc_id", "text_key").join(_long_texts(keyed, rank_file, pattern, chunk, overlap), "text_key")
-    return short.unionByName(whole.select("doc_id", "ids"))
+    encoded = _long_texts(keyed, rank_file, pattern, chunk, overlap, decoded)
+    return short.unionByName(keyed.select("doc_id", "text_key").join(encoded, "text_key").drop("text_key"))
+
+
+def decode_ids(tokens: tiktoken.Encoding, ids: bytes) -> bytes:
+    """The bytes of all tokens in a row."""
+    return tokens.decode_bytes(np.frombuffer(ids, "<u4").tolist())
 
 
 def decode(encoded: DataFrame, rank_file: bytes, pattern: str = PATTERN) -> DataFrame:
@@ -133,7 +155,6 @@ def decode(encoded: DataFrame, rank_file: bytes, pattern: str = PATTERN) -> Data
 
     def make():
         tokens = encoder(rank_file, pattern)
-        plain = lambda ids: tokens.decode_bytes(np.frombuffer(ids, "<u4").tolist())
-        return lambda rows: rows | {"decoded": map(plain, rows["ids"])}
+        return lambda rows: rows | {"decoded": [decode_ids(tokens, x) for x in rows["ids"]]}
 
     return map_rows(encoded.select("doc_id", "ids"), make, "doc_id long, ids binary, decoded binary")

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gestura.session import work_dir
 
@@ -46,6 +48,34 @@ def small_side(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+#: Spark's setting of the most rows in an Arrow batch, its default, and what whole texts need.
+BATCH_SETTING, BATCH_DEFAULT, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lower the rows of an Arrow batch, unless the session has a setting of its own.
+
+    Ten thousand whole texts in one buffer, on both sides of each Python worker, would
+    take more memory than all else.
+    """
+    if spark.conf.get(BATCH_SETTING) == BATCH_DEFAULT:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
+def regrouped(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones of about ``size`` bytes."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(x.nbytes for x in waiting) >= size:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting = []
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+    waiting = []
+    pa.default_memory_pool().release_unused()  # the worker stays for other tasks
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores appended until no column of ``df`` has it (in any case)."""
     taken = {c.lower() for c in df.columns}
@@ -54,15 +84,14 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def map_rows(df: DataFrame, make: Callable[[], Callable[[dict[str, list]], dict[str, Iterable]]], schema: str, rows: int = 1000) -> DataFrame:
+def map_rows(df: DataFrame, make: Callable[[], Callable[[dict[str, list]], dict[str, Iterable]]], schema: str | StructType, rows: int = 1000) -> DataFrame:
     """Apply a batch function to Arrow batches of at most ``rows`` rows.
 
     ``make`` runs once in each task and returns the function, which gets and returns
     columns by name; models and tables that it loads are so kept for the whole task.
     """
+    small_batches(df.sparkSession)
     types = df.sparkSession.createDataFrame([], schema).schema
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     out = to_arrow_schema(types)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

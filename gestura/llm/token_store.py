@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gestura.llm.shared import regrouped, small_batches
+
 #: A word with the space before it, or white space. Byte-level pre-tokenisers never join
 #: what this parts, so each match can be encoded alone.
 PIECE = re.compile(r" ?[^\s]+|\s+(?!\S)|\s+")
@@ -92,7 +94,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_json)
-        for batch in batches:
+        for batch in regrouped(batches, 16 << 20):
             ids, counts = encode_texts(tokenizer, batch.column(1))
             ends = np.cumsum(counts)
             closed = np.insert(ids, ends, end_id)
@@ -100,6 +102,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, i
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(closed))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts + 1, pa.int32()), lists], names=["doc_id", "n_tokens", "tokens"])
 
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
     encoded = (
         texts.repartitionByRange("doc_id")
