@@ -258,7 +258,7 @@ def tag_frames(
         "_r",
     )
     number = F.format_string("%03d", (F.coalesce("_c", F.lit(0)) + F.col("_r")).cast("long"))
-    stamp = F.date_format(utc_wall_time(frames, "first_ts"), "yyyyMMdd_HHmmss_SSSSSS")
+    stamp = utc_stamp(F.unix_micros("first_ts"))
     return ranked.join(count, "label", "left").select(
         "device_id",
         F.col("frame_no").cast("long"),
@@ -268,8 +268,12 @@ def tag_frames(
     )
 
 
-def utc_wall_time(df: DataFrame, col: str) -> F.Column:
-    """The UTC wall-clock time of a timestamp column, whatever the session
-    time zone, so that formatted ids do not depend on the cluster setting."""
-    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col(col).cast("timestamp_ntz"))
+def utc_stamp(micros: F.Column) -> F.Column:
+    """``yyyyMMdd_HHmmss_ffffff`` in UTC of microseconds since 1970.
+
+    Built from the number alone, so ids don't depend on the session's time zone."""
+    day, rest = F.floor(micros / F.lit(86_400_000_000)), F.pmod(micros, F.lit(86_400_000_000))
+    date = F.regexp_replace(F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int")).cast("string"), "-", "")
+    part = lambda unit, size, form: F.format_string(form, F.floor(rest / F.lit(unit)).cast("long") % size)
+    time = F.concat(part(3_600_000_000, 24, "%02d"), part(60_000_000, 60, "%02d"), part(1_000_000, 60, "%02d"))
+    return F.concat_ws("_", date, time, part(1, 1_000_000, "%06d"))

@@ -161,7 +161,7 @@ def roc_auc_ovr(pred: DataFrame, cards: DataFrame) -> DataFrame:
     per_class = per_class.select(
         *GROUP,
         F.col("class_idx").cast("int"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P") * F.col("N"))).alias("auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / F.col("P").cast("double") / F.col("N")).alias("auc"),
         F.col("P").cast("long").alias("positives"),
     )
     mean = per_class.groupBy(*GROUP).agg(

@@ -9,6 +9,7 @@ broadcast. Rows never leave the executors.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -395,12 +396,20 @@ def model_tables(spark, model: GestureModel, model_id: str) -> tuple[DataFrame,
 
 
 def save_model(spark, model: GestureModel, model_id: str, path: str) -> None:
-    """Write the model's card and tensors under ``path`` (one folder each)."""
+    """Write the model's card and tensors under ``path`` (one folder each).
+
+    Earlier saves of the id stay in place; each has a ``saved`` mark of its own,
+    and :func:`read_saved_model` takes the newest. The card goes last, so a save that
+    breaks off is never read."""
     card, params = model_tables(spark, model, model_id)
-    card.write.mode("append").parquet(f"{path}/model_cards")
-    params.write.mode("append").partitionBy("model_id").parquet(f"{path}/model_params")
+    mark = F.lit(uuid.uuid4().hex)
+    params.withColumn("saved", mark).write.mode("append").partitionBy("model_id").parquet(f"{path}/model_params")
+    card.withColumn("saved", mark).write.mode("append").parquet(f"{path}/model_cards")
 
 
 def read_saved_model(spark, path: str, model_id: str) -> GestureModel:
-    """Load a model written by :func:`save_model`."""
-    return load_model(spark.read.parquet(f"{path}/model_params"), spark.read.parquet(f"{path}/model_cards"), model_id)
+    """Load the newest model written by :func:`save_model` under an id."""
+    cards = spark.read.parquet(f"{path}/model_cards").filter(F.col("model_id") == model_id)
+    newest = cards.agg(F.max_by("saved", "created_at")).first()[0]
+    of_save = lambda df: df.filter(F.col("saved").eqNullSafe(F.lit(newest))).drop("saved")
+    return load_model(of_save(spark.read.parquet(f"{path}/model_params")), of_save(cards), model_id)

@@ -81,16 +81,34 @@ def _any_channel(pred, channels) -> F.Column:
     return out
 
 
+CELL_FIGURES = ("_missing", "_infinite", "_missing_cells")
+
+
+def cell_figures(samples: DataFrame, channels=CHANNELS) -> DataFrame:
+    """The columns that recording figures need: the channels are reduced to
+    whether a row misses one or has an infinite one, and to its missing cells, so
+    that no channel value is shuffled."""
+    return samples.select(
+        *[c for c in samples.columns if c not in CHANNELS],
+        _any_channel(is_missing, channels).alias("_missing"),
+        _any_channel(is_infinite, channels).alias("_infinite"),
+        _missing_cells(channels).alias("_missing_cells"),
+    )
+
+
 def run_table(indexed: DataFrame, channels=CHANNELS) -> DataFrame:
     """One row per run: its file, start, length, first label and provenance,
-    and counts of rows with a missing or an infinite channel cell."""
-    return indexed.groupBy("source_file", "run_start").agg(
+    its distinct trimmed labels, and counts of rows with a missing or an infinite
+    channel cell."""
+    rows = indexed if set(CELL_FIGURES) <= set(indexed.columns) else cell_figures(indexed, channels)
+    return rows.groupBy("source_file", "run_start").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min_by(trim_label("label"), "line_no").alias("label"),
         F.min_by("origine", "line_no").alias("origine"),
-        F.count_if(_any_channel(is_missing, channels)).alias("n_missing_rows"),
-        F.count_if(_any_channel(is_infinite, channels)).alias("n_infinite_rows"),
-        F.sum(_missing_cells(channels)).alias("n_missing_cells"),
+        F.collect_set(trim_label("label")).alias("labels"),
+        F.count_if("_missing").alias("n_missing_rows"),
+        F.count_if("_infinite").alias("n_infinite_rows"),
+        F.sum("_missing_cells").alias("n_missing_cells"),
     )
 
 
@@ -110,8 +128,7 @@ def recording_table(indexed: DataFrame, channels=CHANNELS) -> DataFrame:
     The first run is picked with ``min_by`` (a partial aggregate), so a file
     with very many copies is reduced before any shuffle.
     """
-    runs = run_table(indexed, channels)
-    first = runs.groupBy("source_file").agg(
+    first = run_table(indexed, channels).groupBy("source_file").agg(
         F.min("run_start").alias("run_start"),
         F.count(F.lit(1)).cast("int").alias("n_runs"),
         F.sum("n_rows").alias("n_rows_all"),
@@ -119,15 +136,9 @@ def recording_table(indexed: DataFrame, channels=CHANNELS) -> DataFrame:
         F.min_by(
             F.struct("n_rows", "label", "origine", "n_missing_rows", "n_infinite_rows"), "run_start"
         ).alias("_first"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("labels")))).alias("labels"),
     )
-    labels = (
-        indexed.select("source_file", trim_label("label").alias("_tl"))
-        .groupBy("source_file", "_tl")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("source_file")
-        .agg(F.sort_array(F.collect_list("_tl")).alias("labels"))
-    )
-    return first.join(labels, "source_file").select(
+    return first.select(
         "source_file",
         "run_start",
         "n_runs",
@@ -148,11 +159,13 @@ def first_run_samples(indexed: DataFrame, recordings: DataFrame | None = None) -
     recording's trimmed first label in ``label``."""
     if recordings is None:
         recordings = recording_table(indexed)
-    keys = recordings.select("source_file", "run_start", F.col("label").alias("_rec_label"))
+    keys = recordings.select("source_file", F.col("run_start").alias("_first_run"), F.col("label").alias("_rec_label"))
+    # Joined by file alone: packing a file's samples later needs no other shuffle.
     return (
-        indexed.join(keys, ["source_file", "run_start"], "inner")
+        indexed.join(keys, "source_file")
+        .filter("run_start = _first_run")
         .withColumn("label", F.col("_rec_label"))
-        .drop("_rec_label")
+        .drop("_rec_label", "_first_run")
     )
 
 

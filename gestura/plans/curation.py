@@ -3,16 +3,16 @@ manifest, per-label reports, inspection and undo of the newest capture."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gestura.config import CAPTURED_ORIGIN, CHANNELS, IMPORTED_ORIGIN
 from gestura.operators import curation, inspect, reports
 from gestura.operators.ranking import global_rank
-from gestura.operators.runs import BUCKET_ROWS, first_run_samples, index_runs, recording_table
+from gestura.operators.runs import BUCKET_ROWS, cell_figures, first_run_samples, index_runs, recording_table
 from gestura.functions.labels import label_from_path as path_label
 from gestura.functions.labels import trim_label
+from gestura.session import cut_lineage, stored
 from gestura.sources.tables import read_table, require_columns
 
 SAMPLE_COLUMNS = ["line_no", "source_file", "label", "origine", *CHANNELS]
@@ -26,20 +26,19 @@ def load_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recordings_of(spark: SparkSession, folder: str):
-    """The export, its indexed rows and its recording table. Both derived
-    tables feed several branches of a job, so they are kept (memory, then
-    disk) instead of being recomputed per branch."""
+    """The export, its indexed rows and its recording table.
+
+    Nothing is cached, so a replaced export gives new answers. The recording
+    table reads the export on its own, without the channel values."""
     samples = load_samples(spark, folder)
-    indexed = index_runs(samples).persist(StorageLevel.MEMORY_AND_DISK)
-    recs = recording_table(indexed).persist(StorageLevel.MEMORY_AND_DISK)
-    return samples, indexed, recs
+    return samples, index_runs(samples), recording_table(index_runs(cell_figures(samples)))
 
 
 def index_export(samples: DataFrame) -> DataFrame:
     """The indexed sample table: ``sample_idx`` within each run and
     ``rec_seq``, the 1-based rank of each file by its first line."""
-    indexed = index_runs(samples).persist(StorageLevel.MEMORY_AND_DISK)
-    starts = indexed.groupBy("source_file").agg(F.min("line_no").alias("_first"))
+    indexed = index_runs(samples)
+    starts = samples.groupBy("source_file").agg(F.min("line_no").alias("_first"))
     ranked = global_rank(starts, "_first", "rec_seq", BUCKET_ROWS).select("source_file", "rec_seq")
     return indexed.join(ranked, "source_file").select(
         "line_no", "source_file", "label", "origine", "rec_seq", "sample_idx", *CHANNELS
@@ -55,11 +54,9 @@ def store_indexed(indexed: DataFrame, store: str, mode: str = "append") -> None:
 
 def continue_rec_seq(spark: SparkSession, indexed: DataFrame, store: str) -> DataFrame:
     """Shift ``rec_seq`` of a new export past the largest stored one."""
-    try:
-        stored = spark.read.parquet(store)
-    except Exception:
+    if not stored(spark, store):
         return indexed
-    top = stored.agg(F.coalesce(F.max("rec_seq"), F.lit(0)).alias("_top")).first()["_top"]
+    top = spark.read.parquet(store).agg(F.coalesce(F.max("rec_seq"), F.lit(0)).alias("_top")).first()["_top"]
     return indexed.withColumn("rec_seq", F.col("rec_seq") + F.lit(int(top)))
 
 
@@ -83,7 +80,7 @@ def curate_recordings(spark: SparkSession, folder: str) -> DataFrame:
 def curate_to_store(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Write the curated store and the quarantine, and return the statuses."""
     _, indexed, recs = recordings_of(spark, folder)
-    status = curation.curation_status(recs).persist()
+    status = cut_lineage(curation.curation_status(recs))
     curation.write_curated(indexed, status, store)
     return status.drop("run_start")
 

@@ -9,7 +9,6 @@ works on one row per recording.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +28,8 @@ RETRAIN = TrainConfig(hidden=(32, 16), dropout=0.2, epochs=20, batch=16, patienc
 
 
 def feature_table(spark: SparkSession, folder: str, channels=CHANNELS, n_fft: int = N_FFT, first_bin: int = FIRST_BIN):
-    """Feature vectors of every ok recording, kept for the steps that reuse them."""
-    return mdl.feature_rows(ok_rows(spark, folder), channels, n_fft, first_bin).persist(StorageLevel.MEMORY_AND_DISK)
+    """Feature vectors of every ok recording."""
+    return mdl.feature_rows(ok_rows(spark, folder), channels, n_fft, first_bin)
 
 
 def assignment(spark: SparkSession, folder: str, test: float = 0.25, validation: float = 0.2, min_per_label: int = 3):
@@ -71,8 +70,9 @@ def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("source_file", "label", "split", "label_idx")
 
 
-def fitted_scaler(spark: SparkSession, folder: str):
-    coded, classes = prepared(spark, folder)
+def fitted_scaler(spark: SparkSession, folder: str, rows=None):
+    """(coded rows, classes, scaler); ``rows`` is what :func:`prepared` returned, if it ran before."""
+    coded, classes = rows or prepared(spark, folder)
     scaler = mdl.fit_scaler(coded.filter(F.col("split") == "train"), feature_names())
     return coded, classes, scaler
 
@@ -84,20 +84,20 @@ def _has_training_rows(coded: DataFrame) -> bool:
 def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population deviation of each feature over training recordings;
     empty when no recording reaches the training side."""
-    coded, _ = prepared(spark, folder)
-    if not _has_training_rows(coded):
+    rows = prepared(spark, folder)
+    if not _has_training_rows(rows[0]):
         return spark.createDataFrame([], "pos int, feature string, mean double, scale double")
-    _, _, scaler = fitted_scaler(spark, folder)
+    _, _, scaler = fitted_scaler(spark, folder, rows)
     return scaler.table(spark)
 
 
 def apply_scaler(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized features of every recording with the training statistics;
     empty when there are no training statistics."""
-    coded, _ = prepared(spark, folder)
-    if not _has_training_rows(coded):
+    rows = prepared(spark, folder)
+    if not _has_training_rows(rows[0]):
         return spark.createDataFrame([], "source_file string, split string, scaled array<double>")
-    coded, _, scaler = fitted_scaler(spark, folder)
+    coded, _, scaler = fitted_scaler(spark, folder, rows)
     return scaler.transform(coded).select("source_file", "split", "scaled")
 
 
@@ -148,7 +148,7 @@ def write_classified(spark: SparkSession, folder: str, out: str, model_id: str =
 
 
 def _fit(coded: DataFrame, scaler: mdl.Scaler, classes: list[str], cfg: TrainConfig, init=None, phase=1):
-    scaled = scaler.transform(coded).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = cut_lineage(scaler.transform(coded))
     result = train_network(
         scaled.filter(F.col("split") == "train"),
         scaled.filter(F.col("split") == "validation"),

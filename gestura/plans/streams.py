@@ -20,7 +20,7 @@ from gestura.operators.ranking import rank_within_groups
 from gestura.plans.curation import load_samples
 from gestura.plans.devices import BENCH_DEVICE, BENCH_LABEL
 from gestura.plans.modeling import STORED_MODEL, classify, stored_model
-from gestura.session import work_dir
+from gestura.session import stored, work_dir
 from gestura.sources.tables import read_table
 from gestura.streaming import devices as sd
 
@@ -76,7 +76,7 @@ def stream_classify_windows(spark: SparkSession, folder: str, model_id: str = ST
     )
     query.awaitTermination()
     schema = "device_id string, window_no long, pred_idx int, pred_label string, score double"
-    if not os.path.isdir(scores):
+    if not stored(spark, scores):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(scores).select("device_id", "window_no", "pred_idx", "pred_label", "score")
 
@@ -141,8 +141,7 @@ def collect_batch(
     ranked = rank_within_groups(
         valid.join(campaign, "label").withColumn("_day", day), ["label"], ["first_us", "device_id", "frame_no"], "_day", "_r"
     ).filter(F.col("_r") <= F.col("_room"))
-    first_ts = F.timestamp_micros("first_us")
-    stamp = F.date_format(F.convert_timezone(F.lit("UTC"), F.current_timezone(), first_ts), "yyyyMMdd_HHmmss_SSSSSS")
+    stamp = framing.utc_stamp(F.col("first_us"))
     tagged = ranked.select(
         "device_id",
         "frame_no",
@@ -179,7 +178,7 @@ def collect_campaign(
     )
 
     def earlier(batch_id: int) -> DataFrame:
-        if not os.path.isdir(store):
+        if not stored(spark, store):
             return spark.createDataFrame([], COLLECTED_SCHEMA + ", batch long")
         return spark.read.schema(COLLECTED_SCHEMA + ", batch long").parquet(store).filter(F.col("batch") < batch_id)
 
@@ -195,7 +194,7 @@ def collect_campaign(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(COLLECTED_SCHEMA + ", batch long").parquet(store) if os.path.isdir(store) else (
+    return spark.read.schema(COLLECTED_SCHEMA + ", batch long").parquet(store) if stored(spark, store) else (
         spark.createDataFrame([], COLLECTED_SCHEMA + ", batch long")
     )
 

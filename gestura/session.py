@@ -54,6 +54,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored(spark: SparkSession, path: str, file_only: bool = False) -> bool:
+    """Whether ``path`` exists (as a file), on whatever file system it names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(where) and (not file_only or files.getFileStatus(where).isFile())
+
+
 def cut_lineage(df):
     """Write ``df`` to the shared checkpoint folder and read it back.
 

@@ -18,23 +18,26 @@ from gestura.sources.tables import require_columns
 
 
 def with_line_numbers(df: DataFrame, out: str = "line_no") -> DataFrame:
-    """Adds the 1-based position of every row in the input's order.
-
-    The position inside a partition comes from ``monotonically_increasing_id``
-    and each partition's offset from a table with one row per partition, so
-    the numbering is contiguous without moving rows to one task."""
-    pid = F.spark_partition_id().cast("long")
-    tagged = df.withColumn("_pid", pid).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid"), 33)
+    """Adds the 1-based position of every row of files just read, by file name and
+    then by place in the file.
+
+    Each block of a file is read by one task in order; the offset of a block comes
+    from a table with one row per block, so no row moves to another task."""
+    blocks = ["_file", "_block"]
+    tagged = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
     )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    # One row per input partition: small next to the rows themselves.
+    counts = tagged.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_c"), F.min("_at").alias("_first"))
+    before = Window.orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*blocks, "_first", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    # One row per block read: small next to the rows themselves.
     return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(out, (F.col("_off") + F.col("_pos") + 1).cast("long"))
-        .drop("_pid", "_pos", "_off")
+        tagged.join(F.broadcast(offsets), blocks)
+        .withColumn(out, (F.col("_off") + F.col("_at") - F.col("_first") + 1).cast("long"))
+        .drop(*blocks, "_at", "_first", "_off")
     )
 
 
@@ -44,10 +47,7 @@ def read_samples_csv(spark: SparkSession, path: str) -> DataFrame:
     channels to double by name and numbers the rows in file order."""
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     require_columns(raw, what=path)
-    typed = raw.select(
-        *[F.col(c).try_cast("double").alias(c) if c in CHANNELS else F.col(c) for c in raw.columns]
-    )
-    numbered = with_line_numbers(typed)
+    numbered = with_line_numbers(raw).withColumns({c: F.col(c).try_cast("double") for c in CHANNELS})
     return numbered.select("line_no", *REQUIRED_COLUMNS, *[c for c in raw.columns if c not in REQUIRED_COLUMNS])
 
 

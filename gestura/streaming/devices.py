@@ -21,10 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gestura.config import CHANNELS, FRAME_TIMEOUT_S
-
-# Lines that may wait ahead of a gap in ``seq`` per device; beyond this the
-# query fails rather than silently drop or reorder rows.
-MAX_PENDING = 200_000
+from gestura.session import stored
 
 _LINE_COLUMNS = ["seq", "kind", "ts_us", *CHANNELS]
 
@@ -37,7 +34,7 @@ def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
+    if stored(spark, path, file_only=True):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
@@ -56,8 +53,6 @@ def _take_in_order(pending: list, fresh: pd.DataFrame, next_seq: int):
         ready.append(rows.pop(next_seq))
         next_seq += 1
     rest = sorted(rows.values(), key=lambda r: r[0])
-    if len(rest) > MAX_PENDING:
-        raise RuntimeError(f"more than {MAX_PENDING} lines wait behind a missing seq")
     return ready, rest, next_seq
 
 
