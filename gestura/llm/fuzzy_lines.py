@@ -7,6 +7,8 @@ line.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ SHINGLE = 9
 #: Bands of a signature and minima of a band: of pairs with a similarity of 0.8, 99.7 %
 #: share a band.
 BANDS, BAND_ROWS = 8, 3
+#: Characters that are hashed at a time, so that the arrays stay in the processor's cache.
+CHUNK = 1 << 16
 
 _RANDOM = np.random.default_rng(7_031_999)
 _PLACES = _RANDOM.integers(1, 2**63, SHINGLE + BAND_ROWS + 1, dtype=np.uint64) | np.uint64(1)
@@ -28,6 +32,18 @@ _FACTORS = _RANDOM.integers(1, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.u
 _TERMS = _RANDOM.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32)
 
 
+def chunks(lines: list[str], size: int = CHUNK) -> Iterator[list[str]]:
+    """The lines in runs of about ``size`` characters; a longer line stands alone or ends a run."""
+    start = total = 0
+    for end, line in enumerate(lines, 1):
+        total += len(line)
+        if total >= size:
+            yield lines[start:end]
+            start, total = end, 0
+    if start < len(lines):
+        yield lines[start:]
+
+
 def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of the shingles that start at each character of each line, and the lines' lengths.
 
@@ -58,14 +74,20 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(31))).view(np.int64)
 
 
-def line_comparer(percent: int):
-    """Compares lines exactly, by the sets of their shingles."""
-    compare_sets = set_comparer(percent)
-
-    def comparer(packed: list[bytes]):
-        return compare_sets([np.unique(shingles([x.decode()])[0]).tobytes() for x in packed])
-
-    return comparer
+def shingle_sets(packed: list[bytes]) -> list[bytes]:
+    """Sorted distinct shingle fingerprints of each UTF-8 line, packed."""
+    sets = []
+    for lines in chunks([x.decode() for x in packed]):
+        mixed, lengths = shingles(lines)
+        ends = np.cumsum(lengths)
+        for own in np.split(mixed, ends[:-1]):
+            own.sort()
+        new = np.append(True, mixed[1:] != mixed[:-1])
+        new[ends[:-1]] = True
+        cuts = np.cumsum(new)[ends - 1] * 8
+        joined = mixed[new].tobytes()
+        sets += [joined[a:b] for a, b in zip([0, *cuts], cuts)]
+    return sets
 
 
 def similar_lines(lines: DataFrame, banded: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
@@ -78,7 +100,7 @@ def similar_lines(lines: DataFrame, banded: DataFrame, scratch: Scratch, percent
     wanted = small_side(groups.select(F.col("id").alias("line_key")).distinct())
     texts = lines.join(wanted, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line"))
     payloads = texts.select(F.col("line_key").alias("id"), F.col("line").cast("binary").alias("payload"))
-    links = link_groups(groups, payloads, line_comparer(percent))
+    links = link_groups(groups, payloads, set_comparer(percent), prepare=shingle_sets)
     return connected_components(links, scratch, "lines").withColumnRenamed("id", "line_key")
 
 
@@ -104,7 +126,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
     def make():
-        return lambda rows: {k: rows[k] for k in ("doc_id", "line_no", "line_key")} | {"bands": list(band_keys(rows["line"]))}
+        return lambda rows: {k: rows[k] for k in ("doc_id", "line_no", "line_key")} | {"bands": [x for part in chunks(rows["line"]) for x in band_keys(part)]}
 
     schema = T.StructType([lines.schema["doc_id"], *T._parse_datatype_string("line_no int, line_key long, bands array<long>").fields])
     banded = scratch.table(map_rows(lines, make, schema, rows=10_000), "bands")

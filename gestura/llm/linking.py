@@ -51,12 +51,16 @@ def paired_blocks(groups: DataFrame, payloads: DataFrame, block_rows: int = BLOC
     )
 
 
-def runs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+def runs_of_blocks(
+    batches: Iterator[pa.RecordBatch], prepare: Callable[[list[bytes]], list[bytes]] | None = None
+) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """(ids, payloads) of each (group_key, lo, hi) in batches sorted by these."""
     last, ids, payloads = None, [], []
     for batch in batches:
         keys = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)], axis=1)
-        values, packed = batch.column(3).to_numpy(zero_copy_only=False), batch.column(4)
+        values, packed = batch.column(3).to_numpy(zero_copy_only=False), batch.column(4).to_pylist()
+        if prepare:
+            packed = prepare(packed)
         cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
         for a, b in zip([0, *cuts], [*cuts, len(keys)], strict=True):
             if a == b:
@@ -67,7 +71,7 @@ def runs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
                 ids, payloads = [], []
             last = key
             ids.append(values[a:b])
-            payloads.extend(packed.slice(a, b - a).to_pylist())
+            payloads.extend(packed[a:b])
     if ids:
         yield np.concatenate(ids), payloads
 
@@ -96,11 +100,15 @@ def link_groups(
     payloads: DataFrame,
     comparer: Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]],
     block_rows: int = BLOCK_ROWS,
+    prepare: Callable[[list[bytes]], list[bytes]] | None = None,
 ) -> DataFrame:
-    """Links (``a``, ``b``) that connect the ids of each group as all links of ``comparer`` would."""
+    """Links (``a``, ``b``) that connect the ids of each group as all links of ``comparer`` would.
+
+    ``prepare`` turns shuffled payloads into what ``comparer`` takes, a whole batch at a time.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, packed in runs_of_blocks(batches):
+        for ids, packed in runs_of_blocks(batches, prepare):
             links = np.array(spanning_links(ids, comparer(packed)), dtype=np.int64).reshape(-1, 2)
             if len(links):
                 yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
