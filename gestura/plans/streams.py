@@ -23,6 +23,7 @@ from gestura.plans.modeling import STORED_MODEL, classify, stored_model
 from gestura.session import stored, work_dir
 from gestura.sources.tables import read_table
 from gestura.streaming import devices as sd
+from gestura.streaming import live_frames
 
 WINDOW_SIZE = 250
 
@@ -32,10 +33,10 @@ def device_line_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_device_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Frames of every device's log, each emitted once when it closes."""
+    """Frames of every device's log, stored with their samples as lines arrive."""
     out = work_dir(spark, "stream-frames")
-    sd.run_to_sink(sd.frame_stream(device_line_stream(spark, folder)), os.path.join(out, "frames"), os.path.join(out, "_checkpoint"))
-    return sd.frames_table(spark.read.parquet(os.path.join(out, "frames")))
+    live_frames.run(device_line_stream(spark, folder), out)
+    return live_frames.frames(spark, out)
 
 
 def stream_count_windows(spark: SparkSession, folder: str) -> DataFrame:

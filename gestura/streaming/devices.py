@@ -137,20 +137,6 @@ def frame_stream(
     )
 
 
-def frames_table(df: DataFrame) -> DataFrame:
-    return df.select(
-        "device_id",
-        "frame_no",
-        "status",
-        "n_samples",
-        "first_seq",
-        "last_seq",
-        F.timestamp_micros("first_us").alias("first_ts"),
-        F.timestamp_micros("last_us").alias("last_ts"),
-        "end_seq",
-    )
-
-
 # ---------------------------------------------------------------------------
 # Count windows
 
