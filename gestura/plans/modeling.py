@@ -9,6 +9,8 @@ works on one row per recording.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -237,13 +239,24 @@ class FineTuneError(ValueError):
     """Raised when the data cannot extend the base model's classes."""
 
 
-def fine_tuned(spark: SparkSession, folder: str, base_id: str = STORED_MODEL, min_per_label: int = 5):
+def fine_tuned(
+    spark: SparkSession, folder: str, base_id: str = STORED_MODEL, min_per_label: int = 5, leave_out_small: bool = False
+):
     """(coded rows, widened model, history): the base model's scaler and hidden
     layers kept, the output widened to the sorted dataset labels, trained
-    head-only and then end to end with balanced class weights."""
+    head-only and then end to end with balanced class weights.
+
+    Labels with fewer than ``min_per_label`` recordings fail the job, or with
+    ``leave_out_small`` are left out with a warning that names them."""
     base = stored_model(spark, folder, base_id)
     recs = ok_recordings(spark, folder).select("source_file", "label")
-    assigned, _ = splits.three_way_split(recs, 0.2, 0.2, 42, min_per_label)
+    assigned, too_small = splits.three_way_split(recs, 0.2, 0.2, 42, min_per_label)
+    small = [f"{r.label!r} has {r.n_recordings}" for r in too_small.orderBy("label").collect()]  # labels only
+    if small:
+        message = f"every label needs {min_per_label} recordings: {', '.join(small)}"
+        if not leave_out_small:
+            raise FineTuneError(message)
+        warnings.warn(message, stacklevel=2)
     feats = mdl.featurize_for(ok_rows(spark, folder), base)
     rows, _ = mdl.assemble(feats, assigned)
     rows = cut_lineage(rows)
@@ -284,8 +297,8 @@ def fine_tuned(spark: SparkSession, folder: str, base_id: str = STORED_MODEL, mi
 
 
 def fine_tune_new_label(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the dataset's new classes to the stored model; test-split report."""
-    coded, model, _ = fine_tuned(spark, folder)
+    """Add the dataset's new classes that have enough recordings to the stored model; test-split report."""
+    coded, model, _ = fine_tuned(spark, folder, leave_out_small=True)
     report, _ = _report(coded, model, ("test",), "finetune")
     return report.select("split", "metric", "value")
 

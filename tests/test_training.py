@@ -4,9 +4,11 @@ accuracy of the data-parallel trainer on small separable data built here."""
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from gestura.operators.model import forward
 from gestura.operators.training import LOSS_CLIP, Network, TrainConfig, _grads, glorot, train_network, widen_output
+from gestura.plans.modeling import FineTuneError, fine_tuned
 
 
 def _loss(net, x, y, w):
@@ -61,3 +63,8 @@ def test_widened_output_keeps_known_classes():
     assert np.allclose(wide.weights[-1][:, 0], net.weights[-1][:, 0])
     assert np.allclose(wide.weights[-1][:, 2], net.weights[-1][:, 1])
     assert np.allclose(wide.weights[-1][:, 1], 0.0)
+
+
+def test_fine_tuning_names_labels_with_too_few_recordings(spark, data_root):
+    with pytest.raises(FineTuneError, match=r"needs 5 recordings: '.+' has [0-4](,|$)"):
+        fine_tuned(spark, f"{data_root}/sf0.001")
