@@ -18,11 +18,12 @@ from gestura.llm.linking import connected_components, link_groups, shared_groups
 from gestura.llm.minhash import set_comparer
 from gestura.llm.shared import Scratch, free_name, map_rows, small_side
 
-#: Characters of a shingle.
-SHINGLE = 9
-#: Bands of a signature and minima of a band: of pairs with a similarity of 0.8, 99.7 %
-#: share a band.
-BANDS, BAND_ROWS = 8, 3
+#: Characters of a shingle. A changed character changes this many shingles, so lines of 45
+#: characters or more that differ in one have a similarity of at least 0.8.
+SHINGLE = 5
+#: Bands of a signature and minima of a band: of pairs with a similarity of 0.8, about
+#: 3 in a million share no band.
+BANDS, BAND_ROWS = 24, 4
 #: Characters that are hashed at a time, so that the arrays stay in the processor's cache.
 CHUNK = 1 << 16
 
