@@ -4,7 +4,8 @@ A value's surrogate comes from a secret key and the value alone, so the same val
 the same surrogate in every document. Surrogates keep the format: digits stay digits,
 separators stay, card numbers stay valid, names keep their script, gender and number of
 words. All values of the corpus are checked for collisions, and values whose surrogate
-is taken or is itself someone's real value are keyed again.
+is taken or is itself someone's real value are keyed again. Where a text names a person
+again without a title or by one name only, that part of the surrogate stands there.
 """
 
 from __future__ import annotations
@@ -40,13 +41,22 @@ SYLLABLES = {
 }
 
 _ANY_TITLE = "|".join(sorted((t for titles in TITLES.values() for t in titles), key=len, reverse=True))
+#: A word of a name, without the ending of a possessive.
+_NAME = r"\p{Lu}\p{L}*(?:['’-](?!s(?!\p{L}))\p{L}+)*(?<=..)"
 #: Kinds of personal data in order of precedence; of overlapping matches the first kind's stays.
 PATTERNS = {
     "email": regex.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"),
     "card": regex.compile(r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d.]\d|\d)"),
-    "phone": regex.compile(r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"),
+    "phone": regex.compile(
+        r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+        # National forms: area code in brackets, three groups of 3, 3 and 4 digits, a leading 0.
+        r"|(?<![\w+.,/-])(?:(?:[018][ .-]?)?\(\d{2,5}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
+        r"|(?:1[ .-])?[2-9]\d\d(?P<gap>[ .-])\d{3}(?P=gap)\d{4}"
+        r"|(?<!\b\d{1,3}[ ])(?!\d\d[ .-]\d\d[ .-]\d{4}(?!\d))0\d{1,4}(?:/\d{2,8}(?:[ -]?\d{2,8})*|(?P<sep>[ .-])\d{2,8}(?:(?P=sep)\d{2,8})*)"
+        r"|0[1-9]\d{8,9})(?![.,/-]?\d)"
+    ),
     "ip": regex.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"),
-    "person": regex.compile(rf"(?<!\w)(?P<title>{_ANY_TITLE})\.?[ ](?P<name>\p{{Lu}}[\p{{L}}'’-]+(?:[ ]\p{{Lu}}[\p{{L}}'’-]+){{0,2}})"),
+    "person": regex.compile(rf"(?<!\w)(?:(?P<title>{_ANY_TITLE})\.?[ ])++(?P<name>{_NAME}(?:[ ]{_NAME}){{0,2}})"),
 }
 
 
@@ -56,34 +66,83 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(x - 9 if x > 9 else x for x in doubled) % 10)
 
 
+def title_gender(titles: list[str]) -> str:
+    """The gender that the titles before a name tell, or "any"."""
+    told = {g for g in ("male", "female") for t in titles if t in TITLES[g]}
+    return told.pop() if len(told) == 1 else "any"
+
+
+def find_people(text: str) -> list[tuple[str, int, int, str]]:
+    """(kind, start, end, full name) of people with a title, and of all that names them again.
+
+    A single name stands for the person who was last called by a longer name with it,
+    if the titles don't tell different genders.
+    """
+    titled = [(title_gender(m.captures("title")), *m.span("name"), m["name"]) for m in PATTERNS["person"].finditer(text)]
+    if not titled:
+        return []
+    owners: dict[str, list[tuple[int, str, str]]] = {}
+    for gender, start, _, name in titled:
+        for word in {name, *name.split(" ")} if " " in name else ():
+            owners.setdefault(word, []).append((start, gender, name))
+
+    def full_name(word: str, at: int, gender: str) -> tuple[str, str]:
+        fitting = [x for x in owners.get(word, ()) if "any" in (gender, x[1]) or gender == x[1]]
+        before = [x for x in fitting if x[0] <= at]
+        return (before[-1] if before else fitting[0])[1:] if fitting else (gender, word)
+
+    found = []
+    for gender, start, end, name in titled:
+        told, full = (gender, name) if " " in name else full_name(name, start, gender)
+        found.append((f"person:{told}", start, end, full))
+    known = sorted({*owners, *(x[3] for x in titled)}, key=len, reverse=True)
+    again = regex.compile(r"(?<![\w@])(?:\L<known>)(?!['’]?(?!s(?!\w))\w)", known=known)
+    starts = {x[1] for x in found}
+    for match in again.finditer(text):
+        if match.start() not in starts:
+            gender, full = full_name(match[0], match.start(), "any")
+            found.append((f"person:{gender}", *match.span(), full))
+    return found
+
+
 def find_entities(text: str | None) -> list[tuple[str, int, int, str]]:
     """(kind, start, end, value) of the personal data in a text, by start, without overlaps.
 
-    Digit runs count as cards only with a valid last digit. A person's kind carries the
-    gender that the title tells, and the span is the name without the title.
+    Digit runs count as cards only with a valid last digit, and as phone numbers without
+    a country code only with nine digits or more. A person's kind carries the
+    gender that the title tells, the span is the name without the title, and the value
+    is the full name, also where the text has only a part of it.
     """
     found: list[tuple[str, int, int, str]] = []
     taken: set[int] = set()
     for kind, pattern in PATTERNS.items():
-        for match in pattern.finditer(text or ""):
-            group = "name" if kind == "person" else 0
-            value, (start, end), named = match[group], match.span(group), kind
+        matches = find_people(text or "") if kind == "person" else [(kind, *m.span(), m[0]) for m in pattern.finditer(text or "")]
+        for named, start, end, value in matches:
             if kind == "card":
                 digits = "".join(filter(str.isdigit, value))
                 if luhn_digit(digits[:-1]) != digits[-1]:
                     continue
-            if kind == "person":
-                named = "person:" + next(g for g, titles in TITLES.items() if match["title"] in titles)
+            if kind == "phone" and value[0] != "+" and sum(map(str.isdigit, value)) < 9:
+                continue
             if taken.isdisjoint(range(start, end)):
                 taken.update(range(start, end))
                 found.append((named, start, end, value))
     return sorted(found, key=lambda x: x[1])
 
 
+def named_part(mention: str, name: str, new: str) -> str:
+    """The words of a name's surrogate that stand where ``mention`` has them in the name."""
+    words = name.split(" ")
+    return new if mention == name or mention not in words else new.split(" ")[words.index(mention)]
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement of a value; another one for each attempt."""
+    """The replacement of a value; another one for each attempt.
+
+    A person's gender only chooses the list of given names.
+    """
     same = value.lower() if kind == "email" else value
-    seed = hmac.new(key, f"{kind}\0{same}\0{attempt}".encode(), hashlib.sha256).digest()
+    seed = hmac.new(key, f"{kind.partition(':')[0]}\0{same}\0{attempt}".encode(), hashlib.sha256).digest()
     number = int.from_bytes(hashlib.shake_256(seed).digest(16 + 2 * len(value)))
 
     def draw(n: int) -> int:
@@ -103,13 +162,15 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         local, _, host = same.partition("@")
         swap = lambda c: "abcdefghijklmnopqrstuvwxyz"[draw(26)] if c.isalpha() else str(draw(10)) if c.isdigit() else c
         return "".join(map(swap, local)) + "@" + "".join(map(swap, host.rpartition(".")[0].replace(".", "-"))) + ".example"
-    country = regex.match(r"\+\d{1,3}", value).end() if kind == "phone" else 0
+    country = regex.match(r"\+\d{1,3}|\D*\d", value).end() if kind == "phone" else 0
     out = value[:country] + "".join(str(draw(10)) if c.isdigit() else c for c in value[country:])
     return out[:-1] + luhn_digit("".join(filter(str.isdigit, out[:-1]))) if kind == "card" else out
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Replace emails, cards, phone numbers, IP addresses and titled names in whole texts.
+    """Replace emails, cards, phone numbers, IP addresses and names in whole texts.
+
+    People are found by a title, and then wherever the same text names them again.
 
     Returns one row for each document row with an id: (``doc_id``, ``text``,
     ``replaced`` array of (kind, start, end) in the new text). Equal values have equal
@@ -136,7 +197,14 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
 
     assigned = lambda df: map_rows(df, assign, "kind string, value string, attempt int, surrogate string")
     mentions = scratch.table(map_rows(texts, find, "doc_id long, kind string, value string").distinct(), "mentions")
-    values = mentions.select("kind", "value").distinct()
+    # All titles that a name has in the corpus tell its gender together.
+    plain_kind = F.split("kind", ":")[0].alias("plain_kind")
+    told = F.when(F.col("kind") != "person:any", F.col("kind"))
+    values = scratch.table(
+        mentions.groupBy(plain_kind, "value").agg(F.min(told).alias("low"), F.max(told).alias("high"))
+        .select(F.when(F.col("low") == F.col("high"), F.col("low")).otherwise("person:any").alias("kind"), "value"),
+        "values",
+    )
     now = scratch.table(assigned(values.withColumn("attempt", F.lit(0))), "assigned-0")
     step = 0
     while True:
@@ -151,19 +219,25 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
         step += 1
         now = scratch.table(kept.select(*again.columns).unionByName(again), f"assigned-{step}")
 
-    # Only values that were keyed again need to travel to their documents.
-    again = now.filter("attempt > 0").select("kind", "value", "attempt")
+    # Only names and values that were keyed again need to travel to their documents.
+    again = now.filter("attempt > 0 or kind in ('person:male', 'person:female')").select(plain_kind, "value", "kind", "attempt")
     per_doc = scratch.result(
-        mentions.join(small_side(again), ["kind", "value"]).groupBy("doc_id").agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("again"))
+        mentions.select("doc_id", plain_kind, "value", F.col("kind").alias("own_kind"))
+        .join(small_side(again), ["plain_kind", "value"])
+        .filter("attempt > 0 or kind != own_kind")
+        .groupBy("doc_id").agg(F.collect_set(F.struct("plain_kind", "value", "kind", "attempt")).alias("again"))
     )
 
     def replace():
         def one(text, again):
-            attempts = {(x["kind"], x["value"]): x["attempt"] for x in again or ()}
+            assigned = {(x["plain_kind"], x["value"]): (x["kind"], x["attempt"]) for x in again or ()}
             parts, at, size, spans = [], 0, 0, []
             for kind, start, end, value in find_entities(text):
                 same = value.lower() if kind == "email" else value
-                new = surrogate(key, kind, value, attempts.get((kind, same), 0))
+                kind, attempt = assigned.get((kind.partition(":")[0], same), (kind, 0))
+                new = surrogate(key, kind, value, attempt)
+                if kind.startswith("person"):
+                    new = named_part(text[start:end], value, new)
                 parts += [text[at:start], new]
                 size += start - at + len(new)
                 spans.append({"kind": kind, "start": size - len(new), "end": size})
