@@ -48,24 +48,51 @@ PATTERNS = {
     "email": regex.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"),
     "card": regex.compile(r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d.]\d|\d)"),
     "phone": regex.compile(
-        r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+        # The first look ahead spares most characters the rest.
+        r"(?=[+(\d])(?:(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
         # National forms: area code in brackets, three groups of 3, 3 and 4 digits, a leading 0.
         r"|(?<![\w+.,/-])(?:(?:[018][ .-]?)?\(\d{2,5}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
         r"|(?:1[ .-])?[2-9]\d\d(?P<gap>[ .-])\d{3}(?P=gap)\d{4}"
         r"|(?<!\b\d{1,3}[ ])(?!\d\d[ .-]\d\d[ .-]\d{4}(?!\d))0\d{1,4}(?:/\d{2,8}(?:[ -]?\d{2,8})*|(?P<sep>[ .-])\d{2,8}(?:(?P=sep)\d{2,8})*)"
-        r"|0[1-9]\d{8,9})(?![.,/-]?\d)"
+        r"|0[1-9]\d{8,9})(?![.,/-]?\d))"
     ),
     "ip": regex.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"),
     "person": regex.compile(rf"(?<!\w)(?:(?P<title>{_ANY_TITLE})\.?[ ])++(?P<name>{_NAME}(?:[ ]{_NAME}){{0,2}})"),
 }
 
 
+#: Ways to write a card number, by which it is found beside other digits.
+CARD_FORMS = [
+    regex.compile(rf"(?<![\d.])(?:{form})(?!\.?\d)")
+    for form in (r"\d{4}(?:[ -]\d{4}){3}", r"\d{13,19}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}", r"\d{4}(?:[ -]\d{3}){3}", r"\d{6}[ -]\d{13}")
+]
+
+
 def luhn_digit(digits: str) -> str:
     """The last digit that makes a card number valid."""
     doubled = [int(c) * 2 if i % 2 == 0 else int(c) for i, c in enumerate(reversed(digits))]
     return str(-sum(x - 9 if x > 9 else x for x in doubled) % 10)
 
 
+def find_cards(text: str) -> list[tuple[str, int, int, str]]:
+    """(kind, start, end, value) of digit runs with a valid last digit; some may overlap.
+
+    Runs in a usual form of card numbers come first, so that a security code or date
+    behind a number is not taken for a part of it.
+    """
+
+    def valid(value: str) -> bool:
+        digits = "".join(filter(str.isdigit, value))
+        return luhn_digit(digits[:-1]) == digits[-1]
+
+    if not PATTERNS["card"].search(text):
+        return []
+    matches = [m for form in CARD_FORMS for m in form.finditer(text, overlapped=True)]
+    # Card numbers start with 2 to 6; a year before one may otherwise make a valid run with it.
+    matches.sort(key=lambda m: not regex.match(r"2[2-7]|[3-6]", m[0]))
+    return [("card", *m.span(), m[0]) for m in [*matches, *PATTERNS["card"].finditer(text)] if valid(m[0])]
+
+
 def title_gender(titles: list[str]) -> str:
     """The gender that the titles before a name tell, or "any"."""
     told = {g for g in ("male", "female") for t in titles if t in TITLES[g]}
@@ -116,12 +143,9 @@ def find_entities(text: str | None) -> list[tuple[str, int, int, str]]:
     found: list[tuple[str, int, int, str]] = []
     taken: set[int] = set()
     for kind, pattern in PATTERNS.items():
-        matches = find_people(text or "") if kind == "person" else [(kind, *m.span(), m[0]) for m in pattern.finditer(text or "")]
+        find = {"card": find_cards, "person": find_people}.get(kind)
+        matches = find(text or "") if find else [(kind, *m.span(), m[0]) for m in pattern.finditer(text or "")]
         for named, start, end, value in matches:
-            if kind == "card":
-                digits = "".join(filter(str.isdigit, value))
-                if luhn_digit(digits[:-1]) != digits[-1]:
-                    continue
             if kind == "phone" and value[0] != "+" and sum(map(str.isdigit, value)) < 9:
                 continue
             if taken.isdisjoint(range(start, end)):
