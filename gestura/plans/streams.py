@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gestura.config import CAPTURED_ORIGIN, CHANNELS, MAX_SAMPLES, MIN_SAMPLES
@@ -18,7 +18,6 @@ from gestura.operators import framing
 from gestura.operators import model as mdl
 from gestura.operators.ranking import rank_within_groups
 from gestura.plans.curation import load_samples
-from gestura.plans.devices import BENCH_DEVICE, BENCH_LABEL
 from gestura.plans.modeling import STORED_MODEL, classify, stored_model
 from gestura.session import stored, work_dir
 from gestura.sources.tables import read_table
@@ -105,9 +104,29 @@ def _unpack(frames: DataFrame) -> DataFrame:
     )
 
 
+def requested_labels(frames: DataFrame, requests: DataFrame) -> DataFrame:
+    """(``device_id``, ``frame_no``, ``label``) of frames that a request precedes.
+
+    The label is that of the device's last request up to the frame's first sample,
+    trimmed; frames of a trial request, which has none, get a null or empty label."""
+    asked = requests.select(
+        "device_id", F.lit(None).cast("long").alias("frame_no"), F.unix_micros("requested_at").alias("_us"),
+        F.col("request_id").alias("_id"), F.struct(trim_label("label").alias("label")).alias("_asked"),
+    )
+    starts = frames.select("device_id", "frame_no", F.col("first_us").alias("_us"))
+    # A request stands before a frame of the same microsecond.
+    order = Window.partitionBy("device_id").orderBy("_us", F.col("frame_no").asc_nulls_first(), "_id")
+    return (
+        starts.unionByName(asked, allowMissingColumns=True)
+        .withColumn("_last", F.last("_asked", ignorenulls=True).over(order))
+        .filter("frame_no is not null and _last is not null")
+        .select("device_id", "frame_no", "_last.label")
+    )
+
+
 def collect_batch(
     frames: DataFrame,
-    device_labels: DataFrame,
+    requests: DataFrame,
     targets: DataFrame,
     collected: DataFrame,
     existing_counts: DataFrame,
@@ -117,7 +136,7 @@ def collect_batch(
     """Sample rows of the frames of one micro-batch that the campaign keeps.
 
     A frame is kept when it closed at an end marker with ``min_n`` to
-    ``max_n`` samples, all finite, its device is filed under an expected
+    ``max_n`` samples, all finite, the request before it names an expected
     label, and the label has fewer than its quota of ``collected``
     recordings: frames of a label are ranked by first sample time, then
     device and frame, and only the first ``quota - collected`` are kept. Ids
@@ -126,7 +145,8 @@ def collect_batch(
     finite = F.forall("ticks", lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     valid = frames.filter(
         (F.col("status") == "ok") & F.col("n_samples").between(min_n, max_n) & finite
-    ).join(device_labels, "device_id")
+    )
+    valid = valid.join(requested_labels(valid, requests), ["device_id", "frame_no"])
     done = collected.groupBy("label").agg(F.count_distinct("source_file").alias("_done"))
     campaign = (
         targets.select("label", "quota")
@@ -164,7 +184,7 @@ COLLECTED_SCHEMA = (
 
 
 def collect_campaign(
-    spark: SparkSession, lines: DataFrame, device_labels: DataFrame, targets: DataFrame, existing: DataFrame, out: str
+    spark: SparkSession, lines: DataFrame, requests: DataFrame, targets: DataFrame, existing: DataFrame, out: str
 ) -> DataFrame:
     """Run the collection stream over ``lines`` into ``out``.
 
@@ -184,7 +204,7 @@ def collect_campaign(
         return spark.read.schema(COLLECTED_SCHEMA + ", batch long").parquet(store).filter(F.col("batch") < batch_id)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        rows = collect_batch(batch, device_labels, targets, earlier(batch_id), counts)
+        rows = collect_batch(batch, requests, targets, earlier(batch_id), counts)
         rows.write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
 
     query = (
@@ -201,14 +221,13 @@ def collect_campaign(
 
 
 def collect_campaign_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The campaign over the device logs: the bench board's valid captures are
-    filed under its class until that class has its quota of new recordings."""
-    device_labels = spark.createDataFrame([(BENCH_DEVICE, BENCH_LABEL)], "device_id string, label string")
+    """The campaign over the logs of all devices: valid captures are filed under the
+    label they were requested for until it has its quota of new recordings."""
     out = work_dir(spark, "campaign")
     collected = collect_campaign(
         spark,
         device_line_stream(spark, folder),
-        device_labels,
+        read_table(spark, folder, "capture_requests"),
         read_table(spark, folder, "campaign_targets"),
         load_samples(spark, folder),
         out,
