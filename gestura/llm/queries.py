@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gestura.llm import byte_bpe, decontamination, fuzzy_lines, language, minhash, secrets, surrogates, token_store, url_filter, vector_forest
+from gestura.llm import (
+    byte_bpe, decontamination, fill_in_middle, fuzzy_lines, language, minhash, quality_rules, secrets, surrogates, token_store, url_filter,
+    vector_codes, vector_forest,
+)
 from gestura.session import work_dir
 
 
@@ -110,3 +113,29 @@ def documents_without_personal_data(spark: SparkSession, folder: str, key: bytes
     """
     chosen = key or spark.conf.get("spark.gestura.surrogate.key", "").encode() or os.urandom(32)
     return surrogates.replace_personal_data(table(spark, folder, "documents"), chosen)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for each embedding, one hexadecimal byte for each eighth of it, with its error."""
+    coded, books = vector_codes.compress(table(spark, folder, "embeddings"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are fit for training by length, symbols, stop words and repetitions."""
+    return quality_rules.judge_quality(table(spark, folder, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with a span of lines moved to the end; digests of the new and the restored text."""
+    return fill_in_middle.fill_in_middle(table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored_text(), 256).alias("restored_sha256"),
+    )
