@@ -8,11 +8,11 @@ line.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gestura.llm.linking import connected_components, link_groups, shared_groups
 from gestura.llm.minhash import set_comparer
@@ -21,9 +21,10 @@ from gestura.llm.shared import Scratch, free_name, map_rows, small_side
 #: Characters of a shingle. A changed character changes this many shingles, so lines of 45
 #: characters or more that differ in one have a similarity of at least 0.8.
 SHINGLE = 5
-#: Bands of a signature and minima of a band: of pairs with a similarity of 0.8, about
-#: 3 in a million share no band.
+#: Bands of a signature and minima of a band. Lines are compared if they share two bands,
+#: which about 6 in 100,000 pairs with a similarity of 0.8 do not.
 BANDS, BAND_ROWS = 24, 4
+BANDS_AT_ONCE = 8
 #: Characters that are hashed at a time, so that the arrays stay in the processor's cache.
 CHUNK = 1 << 16
 
@@ -91,17 +92,32 @@ def shingle_sets(packed: list[bytes]) -> list[bytes]:
     return sets
 
 
+def band_comparer(packed: list[bytes]):
+    """Compares the lowest 16 bits of all band keys: similar lines share two bands or more."""
+    keys = np.frombuffer(b"".join(packed), np.int16).reshape(len(packed), -1)
+    return lambda i, others: (keys[others] == keys[i]).sum(axis=1) >= 2
+
+
 def similar_lines(lines: DataFrame, banded: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """(``line_key``, ``component``) of lines that are like another one.
 
-    ``lines`` has (``line_key``, ``line``), ``banded`` (``line_key``, ``bands``).
+    ``lines`` has (``line_key``, ``line_check``, ``line``), ``banded`` (``line_key``,
+    ``line_check``, ``bands``, ``packed``) with each key once. Bands are joined a few at a
+    time, so that shuffles stay small beside the texts.
     """
-    members = banded.select(F.explode("bands").alias("group_key"), F.col("line_key").alias("id"))
-    groups = scratch.table(shared_groups(members, scratch), "groups")
-    wanted = small_side(groups.select(F.col("id").alias("line_key")).distinct())
-    texts = lines.join(wanted, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line"))
-    payloads = texts.select(F.col("line_key").alias("id"), F.col("line").cast("binary").alias("payload"))
-    links = link_groups(groups, payloads, set_comparer(percent), prepare=shingle_sets)
+    payloads = banded.select(F.col("line_key").alias("id"), F.col("packed").alias("payload"))
+    found = []
+    for start in range(1, BANDS, BANDS_AT_ONCE):
+        members = banded.select(F.explode(F.slice("bands", start, BANDS_AT_ONCE)).alias("group_key"), F.col("line_key").alias("id"))
+        groups = scratch.table(shared_groups(members, scratch), "groups")
+        found.append(scratch.table(link_groups(groups, payloads, band_comparer), f"links-{start}"))
+        scratch.drop("busy", "shared", "groups")
+    candidates = connected_components(reduce(DataFrame.unionByName, found), scratch, "candidates")
+    wanted = candidates.selectExpr("id line_key").join(banded.select("line_key", "line_check"), "line_key")
+    texts = lines.join(small_side(wanted), ["line_key", "line_check"]).groupBy("line_key").agg(F.min("line").alias("line"))
+    sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
+    groups = candidates.join(sizes, "component").selectExpr("component group_key", "id", "size")
+    links = link_groups(groups, texts.selectExpr("line_key id", "cast(line as binary) payload"), set_comparer(percent), prepare=shingle_sets)
     return connected_components(links, scratch, "lines").withColumnRenamed("id", "line_key")
 
 
@@ -116,30 +132,34 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Null texts stay null; rows without an id stay as they are; rows that repeat an id
     count as one document.
     """
-    scratch = Scratch(docs.sparkSession, "repeated-lines")
+    scratch = Scratch(docs.sparkSession, "repeated-lines", free_shuffles=True)
     split = lambda column: F.split(column, "\n")
     plain = F.lower(F.btrim(F.col("line"), F.lit(" \t\r\f\u000b")))
     lines = (
         docs.select(F.col(id_col).alias("doc_id"), F.posexplode(split(F.col(text_col))).alias("line_no", "line"))
         .select("doc_id", "line_no", plain.alias("line"))
         .filter("doc_id is not null and line != ''")
-        .withColumn("line_key", F.xxhash64("line"))
+        # A second hash tells lines apart whose keys are equal by chance.
+        .withColumns({"line_key": F.xxhash64("line"), "line_check": F.hash("line")})
     )
 
     def make():
-        return lambda rows: {k: rows[k] for k in ("doc_id", "line_no", "line_key")} | {"bands": [x for part in chunks(rows["line"]) for x in band_keys(part)]}
-
-    schema = T.StructType([lines.schema["doc_id"], *T._parse_datatype_string("line_no int, line_key long, bands array<long>").fields])
-    banded = scratch.table(map_rows(lines, make, schema, rows=10_000), "bands")
-    components = similar_lines(lines.select("line_key", "line"), banded, scratch, percent)
-    placed = (
-        banded.select("doc_id", "line_no", "line_key")
-        .join(small_side(components), "line_key", "left")
-        .selectExpr("doc_id", "line_no", "coalesce(component, line_key) component")
-    )
-    first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+        def run(rows):
+            keys = [x for part in chunks(rows["line"]) for x in band_keys(part)]
+            return {k: rows[k] for k in ("line_key", "line_check")} | {"bands": keys, "packed": [x.astype(np.int16).tobytes() for x in keys]}
+
+        return run
+
+    schema = "line_key long, line_check int, bands array<long>, packed binary"
+    banded = scratch.table(map_rows(lines.select("line_key", "line_check", "line"), make, schema, rows=10_000).dropDuplicates(["line_key"]), "bands")
+    components = similar_lines(lines.select("line_key", "line_check", "line"), banded, scratch, percent)
+    components = scratch.table(components.join(banded.select("line_key", "line_check"), "line_key"), "components")
+    placed = lines.select("doc_id", "line_no", "line_key", "line_check").join(small_side(components), ["line_key", "line_check"], "left")
+    placed = scratch.table(placed.selectExpr("doc_id", "line_no", "coalesce(component, line_key) component", "if(component is null, line_check, 0) line_check"), "placed")
+    same = ["component", "line_check"]
+    first = placed.groupBy(*same).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     dropped = scratch.result(
-        placed.join(first, "component")
+        placed.join(first, same)
         .filter("struct(doc_id, line_no) != first")
         .groupBy("doc_id")
         .agg(F.collect_set("line_no").alias("dropped"))

@@ -13,21 +13,31 @@ from pyspark.sql.types import StructType
 from gestura.session import work_dir
 
 
+#: Spark's setting to delete the shuffle files of a query when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Intermediate tables of one operator run, in the cluster's shared folder.
 
     A table that is written and read again outlives lost executors and is computed
-    once. ``drop`` deletes tables that this object wrote and nothing else.
+    once. ``drop`` deletes tables that this object wrote and nothing else. With
+    ``free_shuffles``, Spark deletes a table's shuffle files once it is written.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, name: str, free_shuffles: bool = False):
+        self.spark, self.free_shuffles = spark, free_shuffles
         self.root = work_dir(spark, name)
         self.written: dict[str, str] = {}
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(FREE_SHUFFLES)
+        self.spark.conf.set(FREE_SHUFFLES, "true" if self.free_shuffles else before)
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(FREE_SHUFFLES, before)
         self.written[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
