@@ -23,9 +23,13 @@ from tokenizers import Tokenizer
 
 from gestura.llm.shared import regrouped, small_batches
 
-#: A word with the space before it, or white space. Byte-level pre-tokenisers never join
-#: what this parts, so each match can be encoded alone.
-PIECE = re.compile(r" ?[^\s]+|\s+(?!\S)|\s+")
+#: Places before a single space between words. Byte-level pre-tokenisers always part texts
+#: there, so what lies between two such places can be encoded alone.
+CUT = re.compile(r"(?<=\S)(?= \S)")
+#: Two white-space characters in a row, in any script; RE2 syntax.
+WIDE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]{2}"
+#: Pieces that a worker remembers with their ids, about 60 MB.
+REMEMBERED = 300_000
 LAYOUT = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -36,32 +40,62 @@ LAYOUT = {
 }
 
 
-@lru_cache(maxsize=1)
-def load_tokenizer(tokenizer_json: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer
+class PieceEncoder:
+    """Encodes pieces of texts, each distinct piece once as long as it is remembered."""
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # A byte-level token has one character for each byte it stands for.
+        self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
+        self.known: dict[str, bytes] = {}
+
+    def encode_alone(self, pieces: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.array(x.ids, np.int32).tobytes() for x in found]
+
+    def encode_joined(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that begin with a space before a word and end in one.
+
+        Joined they are a text that is parted between them, which takes half the time.
+        """
+        groups = ["".join(pieces[i : i + 500]) for i in range(0, len(pieces), 500)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.int32, sum(map(len, found)))
+        ends = np.cumsum([len(x.encode()) for x in pieces])
+        cuts = (4 * (np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1)).tolist()
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each has."""
+        coded = list(map(self.known.get, pieces))
+        new = [i for i, x in enumerate(coded) if x is None]
+        spaced = [i for i in new if CUT.match(f".{pieces[i]}", 1) and not pieces[i][-1].isspace()]
+        alone = sorted(set(new).difference(spaced))
+        for places, encode in ((spaced, self.encode_joined), (alone, self.encode_alone)):
+            for i, ids in zip(places, encode([pieces[i] for i in places]) if places else ()):
+                coded[i] = ids
+                if len(self.known) < REMEMBERED and len(pieces[i]) < 100:
+                    self.known[pieces[i]] = ids
+        return np.frombuffer(b"".join(coded), np.int32), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
 
 
-def encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all pieces in a row, and how many each has."""
-    ids, counts = [], []
-    for start in range(0, len(pieces), 20_000):
-        found = [x.ids for x in tokenizer.encode_batch_fast(pieces[start : start + 20_000], add_special_tokens=False)]
-        counts.append(np.fromiter(map(len, found), np.int64, len(found)))
-        ids.append(np.fromiter(chain.from_iterable(found), np.int32, counts[-1].sum()))
-    return np.concatenate([np.empty(0, np.int32), *ids]), np.concatenate([np.empty(0, np.int64), *counts])
+@lru_cache(maxsize=1)
+def load_encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for the life of a worker."""
+    return PieceEncoder(tokenizer_json)
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(encode: PieceEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and how many each has.
 
     A text is split at its spaces, each piece keeps the space before it, and each
-    distinct piece of the batch is encoded once. Where spaces follow each other the
-    pre-tokeniser parts them otherwise, so texts with such places are split by ``PIECE``.
+    distinct piece of the batch is encoded once. Where white space follows white space the
+    pre-tokeniser parts it otherwise, so texts with such places are only cut at single spaces.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    spaced = np.flatnonzero(pc.match_substring(texts, "  ").to_numpy(zero_copy_only=False))
+    wide = np.flatnonzero(pc.match_substring_regex(texts, WIDE_SPACE).to_numpy(zero_copy_only=False))
     split = pc.split_pattern(texts, " ")
     nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
     coded = pc.binary_join_element_wise(nothing, split.flatten(), space).dictionary_encode()
@@ -69,16 +103,16 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     # The first piece of a text has no space before it.
     first, places = np.unique(codes[starts[:-1]], return_inverse=True)
     codes[starts[:-1]] = len(table) + places
-    ids, sizes = encode_pieces(tokenizer, table + [table[i][1:] for i in first])
+    ids, sizes = encode(table + [table[i][1:] for i in first])
     counts = sizes[codes]
     ends = np.cumsum(counts)
     at = (np.cumsum(sizes) - sizes)[codes] - ends + counts
     out = ids[np.arange(counts.sum()) + np.repeat(at, counts)]
     totals = np.add.reduceat(counts, starts[:-1]) if len(texts) else counts
-    if len(spaced):
+    if len(wide):
         parts = np.split(out, np.cumsum(totals)[:-1])
-        for row in spaced:
-            parts[row] = encode_pieces(tokenizer, PIECE.findall(texts[int(row)].as_py()))[0]
+        for row in wide:
+            parts[row] = encode(CUT.split(texts[int(row)].as_py()))[0]
             totals[row] = len(parts[row])
         out = np.concatenate(parts)
     return out, totals
@@ -89,13 +123,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, i
 
     Rows ascend by (``part``, ``doc_id``), one part for each file. ``end_id`` closes each
     document. Null and empty texts have only that; documents without an id are left out,
-    and rows that repeat an id are all written. ``path`` must not exist.
+    and rows that repeat an id are all written, in the order of their texts. ``path`` must not exist.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_json)
-        for batch in regrouped(batches, 16 << 20):
-            ids, counts = encode_texts(tokenizer, batch.column(1))
+        encode = load_encoder(tokenizer_json)
+        for batch in regrouped(batches, 8 << 20):
+            ids, counts = encode_texts(encode, batch.column(1))
             ends = np.cumsum(counts)
             closed = np.insert(ids, ends, end_id)
             offsets = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).astype(np.int32)
@@ -106,7 +140,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, i
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
     encoded = (
         texts.repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
+        .sortWithinPartitions("doc_id", "text")
         .mapInArrow(run, "doc_id long, n_tokens int, tokens array<int>")
     )
     encoded.select(F.spark_partition_id().alias("part"), "*").write.options(**LAYOUT).parquet(path)
