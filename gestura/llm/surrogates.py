@@ -4,7 +4,7 @@ A value's surrogate comes from a secret key and the value alone, so the same val
 the same surrogate in every document. Surrogates keep the format: digits stay digits,
 separators stay, card numbers stay valid, names keep their script, gender and number of
 words. All values of the corpus are checked for collisions, and values whose surrogate
-is taken or is itself someone's real value are keyed again. Where a text names a person
+is taken or is itself someone's real value are keyed again, at last with a longer one. Where a text names a person
 again without a title or by one name only, that part of the surrogate stands there.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import unicodedata
+from collections.abc import Callable
 
 import regex
 from pyspark.sql import DataFrame
@@ -42,7 +44,7 @@ SYLLABLES = {
 
 _ANY_TITLE = "|".join(sorted((t for titles in TITLES.values() for t in titles), key=len, reverse=True))
 #: A word of a name, without the ending of a possessive.
-_NAME = r"\p{Lu}\p{L}*(?:['’-](?!s(?!\p{L}))\p{L}+)*(?<=..)"
+_NAME = r"(?:\p{Lu}\p{L}*(?:['’-](?!s(?!\p{L}))\p{L}+)*(?<=..)|\p{Lo}[\p{Lo}\p{M}]*)"
 #: Kinds of personal data in order of precedence; of overlapping matches the first kind's stays.
 PATTERNS = {
     "email": regex.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"),
@@ -160,11 +162,23 @@ def named_part(mention: str, name: str, new: str) -> str:
     return new if mention == name or mention not in words else new.split(" ")[words.index(mention)]
 
 
+def other_letter(char: str, draw: Callable[[int], int]) -> str:
+    """A letter of the same kind from the same part of the same script; other characters stay."""
+    kind, start = unicodedata.category(char), ord(char) & ~63
+    if kind[0] != "L":
+        return char
+    letters = [c for c in map(chr, range(start, start + 64)) if unicodedata.category(c) == kind]
+    return letters[draw(len(letters))]
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of a value; another one for each attempt.
 
-    A person's gender only chooses the list of given names.
+    A person's gender only chooses the list of given names. From the fourth attempt on
+    each is one character longer (or one syllable, or one part of an address), as the
+    values of that format may all be taken.
     """
+    longer = max(0, attempt - 3)
     same = value.lower() if kind == "email" else value
     seed = hmac.new(key, f"{kind.partition(':')[0]}\0{same}\0{attempt}".encode(), hashlib.sha256).digest()
     number = int.from_bytes(hashlib.shake_256(seed).digest(16 + 2 * len(value)))
@@ -175,19 +189,21 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return got
 
     if kind.startswith("person"):
-        script = "cyrillic" if regex.search(r"\p{Cyrillic}", value) else "latin"
+        script = next((x for x in SYLLABLES if regex.search(rf"\p{{{x}}}", value)), None)
+        if not script:
+            return "".join(other_letter(c, draw) for c in value + value[-1] * longer)
         parts = value.split(" ")
         names = GIVEN[script, kind.split(":")[1]]
         given = [names[draw(len(names))] for _ in parts[1:]]
-        return " ".join([*given, "".join(SYLLABLES[script][draw(16)] for _ in range(5)).capitalize()])
+        return " ".join([*given, "".join(SYLLABLES[script][draw(16)] for _ in range(5 + longer)).capitalize()])
     if kind == "ip":
-        return ".".join(str(1 + draw(254)) for _ in range(4))
+        return ".".join(str(1 + draw(254)) for _ in range(4 + longer))
     if kind == "email":
         local, _, host = same.partition("@")
         swap = lambda c: "abcdefghijklmnopqrstuvwxyz"[draw(26)] if c.isalpha() else str(draw(10)) if c.isdigit() else c
-        return "".join(map(swap, local)) + "@" + "".join(map(swap, host.rpartition(".")[0].replace(".", "-"))) + ".example"
+        return "".join(map(swap, local + "a" * longer)) + "@" + "".join(map(swap, host.rpartition(".")[0].replace(".", "-"))) + ".example"
     country = regex.match(r"\+\d{1,3}|\D*\d", value).end() if kind == "phone" else 0
-    out = value[:country] + "".join(str(draw(10)) if c.isdigit() else c for c in value[country:])
+    out = value[:country] + "".join(str(draw(10)) if c.isdigit() else c for c in value[country:] + "0" * longer)
     return out[:-1] + luhn_digit("".join(filter(str.isdigit, out[:-1]))) if kind == "card" else out
 
 
