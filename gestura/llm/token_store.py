@@ -28,8 +28,8 @@ from gestura.llm.shared import regrouped, small_batches
 CUT = re.compile(r"(?<=\S)(?= \S)")
 #: Two white-space characters in a row, in any script; RE2 syntax.
 WIDE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]{2}"
-#: Pieces that a worker remembers with their ids, about 60 MB.
-REMEMBERED = 300_000
+#: Pieces that a worker remembers with their ids, about 100 MB.
+REMEMBERED = 500_000
 LAYOUT = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -128,7 +128,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(tokenizer_json)
-        for batch in regrouped(batches, 8 << 20):
+        for batch in regrouped(batches, 4 << 20):
             ids, counts = encode_texts(encode, batch.column(1))
             ends = np.cumsum(counts)
             closed = np.insert(ids, ends, end_id)
