@@ -146,12 +146,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def make():
         def run(rows):
             keys = [x for part in chunks(rows["line"]) for x in band_keys(part)]
-            return {k: rows[k] for k in ("line_key", "line_check")} | {"bands": keys, "packed": [x.astype(np.int16).tobytes() for x in keys]}
+            return {k: rows[k] for k in ("line_key", "line_check")} | {"bands": keys}
 
         return run
 
-    schema = "line_key long, line_check int, bands array<long>, packed binary"
-    banded = scratch.table(map_rows(lines.select("line_key", "line_check", "line"), make, schema, rows=10_000).dropDuplicates(["line_key"]), "bands")
+    # Written before it is sorted, so that Python workers and the sort don't need memory at once.
+    every = scratch.table(map_rows(lines.select("line_key", "line_check", "line"), make, "line_key long, line_check int, bands array<long>", rows=10_000), "all")
+    lowest = F.transform("bands", lambda x: F.lpad(F.right(F.hex(x), F.lit(4)), 4, "0"))
+    banded = scratch.table(every.dropDuplicates(["line_key"]).withColumn("packed", F.unhex(F.array_join(lowest, ""))), "bands")
+    scratch.drop("all")
     components = similar_lines(lines.select("line_key", "line_check", "line"), banded, scratch, percent)
     components = scratch.table(components.join(banded.select("line_key", "line_check"), "line_key"), "components")
     placed = lines.select("doc_id", "line_no", "line_key", "line_check").join(small_side(components), ["line_key", "line_check"], "left")
