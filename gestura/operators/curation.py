@@ -56,10 +56,9 @@ def curation_status(recs: DataFrame, min_n: int = MIN_SAMPLES, max_n: int = MAX_
     )
 
 
-def ok_samples(indexed: DataFrame, status: DataFrame) -> DataFrame:
+def ok_samples(samples: DataFrame, status: DataFrame) -> DataFrame:
     """First-run rows of the recordings whose status is ok, with trimmed label."""
-    ok = status.filter(F.col("status") == "ok").select("source_file", "run_start", "label")
-    return first_run_samples(indexed, ok)
+    return first_run_samples(samples, status.filter(F.col("status") == "ok"))
 
 
 def quarantined_samples(indexed: DataFrame, status: DataFrame) -> DataFrame:

@@ -154,18 +154,20 @@ def recording_table(indexed: DataFrame, channels=CHANNELS) -> DataFrame:
     )
 
 
-def first_run_samples(indexed: DataFrame, recordings: DataFrame | None = None) -> DataFrame:
-    """The rows of each file's first run (later runs are copies), with the
-    recording's trimmed first label in ``label``."""
-    if recordings is None:
-        recordings = recording_table(indexed)
-    keys = recordings.select("source_file", F.col("run_start").alias("_first_run"), F.col("label").alias("_rec_label"))
-    # Joined by file alone: packing a file's samples later needs no other shuffle.
+def first_run_samples(samples: DataFrame, recordings: DataFrame) -> DataFrame:
+    """The rows of each file's first run (later runs are copies) with ``run_start``,
+    ``sample_idx`` and the recording's trimmed first label in ``label``.
+
+    A run is a range of ``line_no``, so its rows are found by their place in the export
+    and the samples are shuffled by file alone."""
+    keys = recordings.select("source_file", "run_start", F.col("n_rows").alias("_n"), F.col("label").alias("_label"))
+    place = F.col("line_no") - F.col("run_start")
     return (
-        indexed.join(keys, "source_file")
-        .filter("run_start = _first_run")
-        .withColumn("label", F.col("_rec_label"))
-        .drop("_rec_label", "_first_run")
+        samples.drop("run_start", "sample_idx")
+        .join(keys, "source_file")
+        .filter((place >= 0) & (place < F.col("_n")))
+        .withColumns({"sample_idx": place.cast("int"), "label": F.col("_label")})
+        .drop("_label", "_n")
     )
 
 
@@ -173,4 +175,4 @@ def recordings(samples: DataFrame, bucket_rows: int | None = None):
     """Shorthand: (indexed rows, recording table, first-run rows)."""
     indexed = index_runs(samples, bucket_rows)
     recs = recording_table(indexed)
-    return indexed, recs, first_run_samples(indexed, recs)
+    return indexed, recs, first_run_samples(samples, recs)

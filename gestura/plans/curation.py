@@ -125,20 +125,20 @@ def conflicting_recordings(spark: SparkSession, folder: str) -> DataFrame:
 
 def nth_recording(spark: SparkSession, folder: str, label: str = "Ventara", n: int = 2) -> DataFrame:
     """Samples of a label's n-th recording in order of first appearance."""
-    _, indexed, recs = recordings_of(spark, folder)
-    return inspect.nth_recording(first_run_samples(indexed, recs), recs, label, n)
+    samples, _, recs = recordings_of(spark, folder)
+    return inspect.nth_recording(first_run_samples(samples, recs), recs, label, n)
 
 
 def last_recording(spark: SparkSession, folder: str, head: int = 5) -> DataFrame:
     """Per label, the newest recording's id, length and first rows."""
-    _, indexed, recs = recordings_of(spark, folder)
-    return inspect.last_recording(first_run_samples(indexed, recs), recs, head)
+    samples, _, recs = recordings_of(spark, folder)
+    return inspect.last_recording(first_run_samples(samples, recs), recs, head)
 
 
 def signal_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Every channel against sample number, grouped by sensor."""
-    _, indexed, recs = recordings_of(spark, folder)
-    return inspect.signal_traces(first_run_samples(indexed, recs))
+    samples, _, recs = recordings_of(spark, folder)
+    return inspect.signal_traces(first_run_samples(samples, recs))
 
 
 def label_slug(spark: SparkSession, folder: str) -> DataFrame:

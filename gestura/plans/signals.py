@@ -14,9 +14,9 @@ from gestura.plans.curation import recordings_of
 
 def curated(spark: SparkSession, folder: str):
     """(indexed rows, status per file, first-run rows of ok recordings)."""
-    _, indexed, recs = recordings_of(spark, folder)
+    samples, indexed, recs = recordings_of(spark, folder)
     status = curation.curation_status(recs)
-    return indexed, status, curation.ok_samples(indexed, status)
+    return indexed, status, curation.ok_samples(samples, status)
 
 
 def ok_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,8 +26,8 @@ def ok_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def center_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Each recording's channels minus their mean."""
-    _, indexed, recs = recordings_of(spark, folder)
-    rows = first_run_samples(indexed, recs)
+    samples, _, recs = recordings_of(spark, folder)
+    rows = first_run_samples(samples, recs)
     return signal.center_signals(rows.select("source_file", "sample_idx", *CHANNELS))
 
 

@@ -9,12 +9,16 @@ from gestura.operators import splits
 from gestura.plans.curation import recordings_of
 from gestura.plans.signals import OK_ROWS_CTE
 from gestura.operators import curation
+from gestura.session import cut_lineage
 
 
 def ok_recordings(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ok recording: source_file, trimmed label, n_rows."""
+    """One row per ok recording: source_file, trimmed label, n_rows.
+
+    Splits rank and count these rows several times, so they are written once."""
     _, _, recs = recordings_of(spark, folder)
-    return curation.curation_status(recs).filter(F.col("status") == "ok").select("source_file", "label", "n_rows")
+    ok = curation.curation_status(recs).filter(F.col("status") == "ok")
+    return cut_lineage(ok.select("source_file", "label", "n_rows"))
 
 
 def stratified_group_split(spark: SparkSession, folder: str) -> DataFrame:
