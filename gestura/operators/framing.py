@@ -18,10 +18,10 @@ lines is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gestura.config import CHANNELS, END_MARKER, FAULT_MARKER, FRAME_TIMEOUT_S, READY_MARKER
+from gestura.config import CAPTURED_ORIGIN, CHANNELS, END_MARKER, FAULT_MARKER, FRAME_TIMEOUT_S, MAX_SAMPLES, MIN_SAMPLES, READY_MARKER
 from gestura.functions.labels import label_slug, trim_label
 from gestura.operators.ranking import prefix_sum_within_groups, rank_within_groups
 
@@ -171,20 +171,24 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return distinct_lines(parsed).filter(F.col("kind") == "malformed").select("device_id", "seq", "ts", "line")
 
 
-def count_windows(parsed: DataFrame, size: int = 250, gap: int = 0) -> DataFrame:
-    """Fixed-count windows of each device's sample ticks: tick i belongs to
-    window ``i // (size + gap)`` when ``i % (size + gap) < size``; only full
-    windows are kept."""
+def window_ticks(parsed: DataFrame, size: int = 250, gap: int = 0) -> DataFrame:
+    """The sample lines inside fixed-count windows, with ``window_no`` and ``sample_idx``.
+
+    Tick i of a device belongs to window ``i // (size + gap)`` when
+    ``i % (size + gap) < size``."""
     if size <= 0 or gap < 0:
         raise ValueError("size must be positive and gap non-negative")
     ticks = distinct_lines(parsed).filter(F.col("kind") == "sample").withColumn("_blk", _block())
     ticks = rank_within_groups(ticks, ["device_id"], ["seq"], "_blk", "_r").withColumn("_i", F.col("_r") - 1)
-    period = size + gap
-    inside = ticks.filter(F.pmod("_i", F.lit(period)) < size).withColumn(
-        "window_no", F.floor(F.col("_i") / F.lit(period)).cast("long")
-    )
+    period = F.lit(size + gap)
+    placed = ticks.withColumns({"window_no": F.floor(F.col("_i") / period).cast("long"), "sample_idx": F.pmod("_i", period).cast("int")})
+    return placed.filter(F.col("sample_idx") < size).drop("_blk", "_r", "_i")
+
+
+def full_windows(ticks: DataFrame, size: int = 250) -> DataFrame:
+    """One row per window of :func:`window_ticks` that has all its ticks."""
     return (
-        inside.groupBy("device_id", "window_no")
+        ticks.groupBy("device_id", "window_no")
         .agg(
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
@@ -196,6 +200,11 @@ def count_windows(parsed: DataFrame, size: int = 250, gap: int = 0) -> DataFrame
     )
 
 
+def count_windows(parsed: DataFrame, size: int = 250, gap: int = 0) -> DataFrame:
+    """Full windows of ``size`` samples of each device, with ``gap`` samples left out between them."""
+    return full_windows(window_ticks(parsed, size, gap), size)
+
+
 def device_log_health(parsed: DataFrame, frames: DataFrame) -> DataFrame:
     """Per device: rows, repeats, line kinds, non-finite samples, frame
     outcomes and the active period."""
@@ -230,44 +239,53 @@ def device_log_health(parsed: DataFrame, frames: DataFrame) -> DataFrame:
     )
 
 
-def tag_frames(
-    frames: DataFrame,
-    existing: DataFrame,
-    label: str,
-    origin: str = "xiao",
-    min_n: int = 220,
-    max_n: int = 280,
-) -> DataFrame:
-    """Ids for new ok frames of ``label``: ``slug_NNN_yyyyMMdd_HHmmss_ffffff``
-    where NNN continues the label's existing recording count, frames ranked by
-    first sample time then frame number.
+def requested_captures(frames: DataFrame, requests: DataFrame, min_n: int = MIN_SAMPLES, max_n: int = MAX_SAMPLES) -> DataFrame:
+    """Complete frames of ``min_n`` to ``max_n`` samples with the ``label`` they were made for.
 
-    ``existing`` is the sample export; ``frames`` are the frames to tag."""
+    The label is that of the device's last request up to the frame's first sample, trimmed.
+    Frames without a request and those of a trial request, which has no label, are left out."""
     ok = frames.filter((F.col("status") == "ok") & F.col("n_samples").between(min_n, max_n))
-    count = (
-        existing.filter(trim_label("label") == F.lit(label))
-        .groupBy(F.lit(label).alias("label"))
-        .agg(F.count_distinct("source_file").alias("_c"))
+    asked = requests.select(
+        "device_id", F.lit(None).cast("long").alias("frame_no"), F.col("requested_at").alias("_at"),
+        F.col("request_id").alias("_id"), F.struct(trim_label("label").alias("label")).alias("_asked"),
     )
-    day = F.floor(F.unix_micros("first_ts") / F.lit(86_400_000_000)).cast("long")
-    ranked = rank_within_groups(
-        ok.withColumn("label", F.lit(label)).withColumn("_day", day),
-        ["label"],
-        ["first_ts", "device_id", "frame_no"],
-        "_day",
-        "_r",
+    # A request stands before a frame of the same microsecond.
+    order = Window.partitionBy("device_id").orderBy("_at", F.col("frame_no").asc_nulls_first(), "_id")
+    starts = ok.select("device_id", "frame_no", F.col("first_ts").alias("_at"))
+    labels = (
+        starts.unionByName(asked, allowMissingColumns=True)
+        .withColumn("label", F.last("_asked", ignorenulls=True).over(order)["label"])
+        .filter("frame_no is not null and label != ''")
+        .select("device_id", "frame_no", "label")
     )
+    return ok.join(labels, ["device_id", "frame_no"])
+
+
+def tag_captures(captures: DataFrame, existing: DataFrame, origin: str = CAPTURED_ORIGIN) -> DataFrame:
+    """Ids for new captures with a ``label``: ``slug_NNN_yyyyMMdd_HHmmss_ffffff``.
+
+    NNN continues the label's recordings in the sample export ``existing``; captures of
+    a label are ranked by first sample time, then device and frame number."""
+    counts = existing.groupBy(trim_label("label").alias("label")).agg(F.count_distinct("source_file").alias("_c"))
+    day = F.floor(F.unix_micros("first_ts") / F.lit(86_400_000_000)).cast("long")
+    ranked = rank_within_groups(captures.withColumn("_day", day), ["label"], ["first_ts", "device_id", "frame_no"], "_day", "_r")
     number = F.format_string("%03d", (F.coalesce("_c", F.lit(0)) + F.col("_r")).cast("long"))
     stamp = utc_stamp(F.unix_micros("first_ts"))
-    return ranked.join(count, "label", "left").select(
+    return ranked.join(counts, "label", "left").select(
         "device_id",
         F.col("frame_no").cast("long"),
-        F.concat_ws("_", label_slug(F.lit(label)), number, stamp).alias("source_file"),
+        F.concat_ws("_", label_slug("label"), number, stamp).alias("source_file"),
         "label",
         F.lit(origin).alias("origine"),
     )
 
 
+def tag_frames(frames: DataFrame, existing: DataFrame, label: str, min_n: int = MIN_SAMPLES, max_n: int = MAX_SAMPLES) -> DataFrame:
+    """Ids for the complete frames of ``min_n`` to ``max_n`` samples, all filed under ``label``."""
+    ok = frames.filter((F.col("status") == "ok") & F.col("n_samples").between(min_n, max_n))
+    return tag_captures(ok.withColumn("label", F.lit(label)), existing)
+
+
 def utc_stamp(micros: F.Column) -> F.Column:
     """``yyyyMMdd_HHmmss_ffffff`` in UTC of microseconds since 1970.
 

@@ -1,34 +1,44 @@
-"""Streaming jobs over device logs: frames, count windows and live scoring.
+"""Streaming jobs over device logs: frames, count windows, live scoring and collection.
 
 Each job reads ``device_lines`` as a stream, runs it over everything
-available into a sink in a fresh folder of the shared work area (with its
-checkpoint beside it) and returns the sink read back as a table.
+available into a fresh folder of the shared work area (with its
+checkpoint beside it) and returns what is stored there as a table.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gestura.config import CAPTURED_ORIGIN, CHANNELS, MAX_SAMPLES, MIN_SAMPLES
-from gestura.functions.labels import label_slug, trim_label
+from gestura.config import CHANNELS
+from gestura.functions.values import is_infinite, is_missing
 from gestura.operators import framing
 from gestura.operators import model as mdl
-from gestura.operators.ranking import rank_within_groups
-from gestura.plans.curation import load_samples
 from gestura.plans.modeling import STORED_MODEL, classify, stored_model
 from gestura.session import stored, work_dir
 from gestura.sources.tables import read_table
-from gestura.streaming import devices as sd
-from gestura.streaming import live_frames
+from gestura.streaming import campaign, live_frames, live_windows
 
 WINDOW_SIZE = 250
 
 
+def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """``device_lines`` read as a stream (schema taken from the files). A
+    folder is watched for new files; a single file is watched by name in its
+    folder, so files landing later under the same name pattern are picked up."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if stored(spark, path, file_only=True):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
+
+
 def device_line_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return framing.parse_lines(sd.stream_lines(spark, os.path.join(folder, "device_lines.parquet")))
+    return framing.parse_lines(stream_lines(spark, os.path.join(folder, "device_lines.parquet")))
 
 
 def stream_device_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,198 +48,49 @@ def stream_device_frames(spark: SparkSession, folder: str) -> DataFrame:
     return live_frames.frames(spark, out)
 
 
+def stream_frame_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples of every frame that a stream finds in the device logs."""
+    out = work_dir(spark, "stream-frames")
+    live_frames.run(device_line_stream(spark, folder), out)
+    return live_frames.samples(spark, out).select("device_id", "frame_no", "sample_idx", *CHANNELS)
+
+
 def stream_count_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Fixed-count windows of every device's ticks, each emitted once."""
+    """Fixed-count windows of every device's ticks, each once."""
     out = work_dir(spark, "stream-windows")
-    sd.run_to_sink(sd.window_stream(device_line_stream(spark, folder), WINDOW_SIZE), os.path.join(out, "windows"),
-                   os.path.join(out, "_checkpoint"))
-    return sd.windows_table(spark.read.parquet(os.path.join(out, "windows")))
-
-
-def score_windows(windows: DataFrame, model: mdl.GestureModel) -> DataFrame:
-    """Label and score of every window whose values are all finite."""
-    finite = windows.filter(F.forall("ticks", lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))))
-    feats = mdl.featurize_for(sd.window_samples(finite), model)
-    keys = finite.select(F.concat_ws("#", "device_id", F.col("window_no").cast("string")).alias("source_file"),
-                         "device_id", "window_no")
-    return classify(feats, model).join(keys, "source_file").select(
-        "device_id", "window_no", "pred_idx", "pred_label", "score"
+    live_windows.run(device_line_stream(spark, folder), out, WINDOW_SIZE)
+    return live_windows.windows(spark, out)
+
+
+def score_windows(ticks: DataFrame, model: mdl.GestureModel) -> DataFrame:
+    """Label and score of every window whose values are all finite, from its samples."""
+    key = ["device_id", "window_no"]
+    unusable = F.lit(False)
+    for c in model.channels:
+        unusable = unusable | is_missing(c) | is_infinite(c)
+    finite = ticks.join(ticks.filter(unusable).select(*key).distinct(), key, "left_anti")
+    # One recording for each window; its id is parted again once it is scored.
+    name = F.concat_ws("#", F.col("window_no").cast("string"), "device_id")
+    rows = finite.select(name.alias("source_file"), F.lit(None).cast("string").alias("label"), "sample_idx", *model.channels)
+    scored = classify(mdl.featurize_for(rows, model), model)
+    number = F.substring_index("source_file", "#", 1)
+    return scored.select(
+        F.substr("source_file", F.length(number) + 2).alias("device_id"), number.cast("long").alias("window_no"), "pred_idx", "pred_label", "score"
     )
 
 
 def stream_classify_windows(spark: SparkSession, folder: str, model_id: str = STORED_MODEL) -> DataFrame:
-    """Scores every completed window as its micro-batch arrives. Each batch is
-    written under its batch id, so a replayed batch overwrites itself."""
+    """Label and score of every window, scored as its micro-batch arrives."""
     model = stored_model(spark, folder, model_id)
     out = work_dir(spark, "stream-scores")
-    scores = os.path.join(out, "scores")
-
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        score_windows(batch, model).write.mode("overwrite").parquet(os.path.join(scores, f"batch={batch_id}"))
-
-    query = (
-        sd.window_stream(device_line_stream(spark, folder), WINDOW_SIZE)
-        .writeStream.foreachBatch(score_batch)
-        .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    schema = "device_id string, window_no long, pred_idx int, pred_label string, score double"
-    if not stored(spark, scores):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(scores).select("device_id", "window_no", "pred_idx", "pred_label", "score")
-
-
-# ---------------------------------------------------------------------------
-# Resumable collection campaign
-
-
-def _unpack(frames: DataFrame) -> DataFrame:
-    """One row per kept sample of each frame, in seq order."""
-    width = len(CHANNELS)
-    rows = frames.select(
-        "*",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), (F.size("ticks") / width).cast("int") - 1),
-                lambda k: F.slice("ticks", k * width + 1, width),
-            )
-        ).alias("sample_idx", "_v"),
-    )
-    return rows.select(
-        *[c for c in frames.columns if c != "ticks"],
-        F.col("sample_idx").cast("int"),
-        *[F.col("_v")[i].alias(c) for i, c in enumerate(CHANNELS)],
-    )
-
-
-def requested_labels(frames: DataFrame, requests: DataFrame) -> DataFrame:
-    """(``device_id``, ``frame_no``, ``label``) of frames that a request precedes.
-
-    The label is that of the device's last request up to the frame's first sample,
-    trimmed; frames of a trial request, which has none, get a null or empty label."""
-    asked = requests.select(
-        "device_id", F.lit(None).cast("long").alias("frame_no"), F.unix_micros("requested_at").alias("_us"),
-        F.col("request_id").alias("_id"), F.struct(trim_label("label").alias("label")).alias("_asked"),
-    )
-    starts = frames.select("device_id", "frame_no", F.col("first_us").alias("_us"))
-    # A request stands before a frame of the same microsecond.
-    order = Window.partitionBy("device_id").orderBy("_us", F.col("frame_no").asc_nulls_first(), "_id")
-    return (
-        starts.unionByName(asked, allowMissingColumns=True)
-        .withColumn("_last", F.last("_asked", ignorenulls=True).over(order))
-        .filter("frame_no is not null and _last is not null")
-        .select("device_id", "frame_no", "_last.label")
-    )
-
-
-def collect_batch(
-    frames: DataFrame,
-    requests: DataFrame,
-    targets: DataFrame,
-    collected: DataFrame,
-    existing_counts: DataFrame,
-    min_n: int = MIN_SAMPLES,
-    max_n: int = MAX_SAMPLES,
-) -> DataFrame:
-    """Sample rows of the frames of one micro-batch that the campaign keeps.
-
-    A frame is kept when it closed at an end marker with ``min_n`` to
-    ``max_n`` samples, all finite, the request before it names an expected
-    label, and the label has fewer than its quota of ``collected``
-    recordings: frames of a label are ranked by first sample time, then
-    device and frame, and only the first ``quota - collected`` are kept. Ids
-    continue each label's numbering past the export (``existing_counts``) and
-    what the campaign already stored."""
-    finite = F.forall("ticks", lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-    valid = frames.filter(
-        (F.col("status") == "ok") & F.col("n_samples").between(min_n, max_n) & finite
-    )
-    valid = valid.join(requested_labels(valid, requests), ["device_id", "frame_no"])
-    done = collected.groupBy("label").agg(F.count_distinct("source_file").alias("_done"))
-    campaign = (
-        targets.select("label", "quota")
-        .join(done, "label", "left")
-        .join(existing_counts, "label", "left")
-        .select(
-            "label",
-            (F.col("quota") - F.coalesce("_done", F.lit(0))).alias("_room"),
-            (F.coalesce("_done", F.lit(0)) + F.coalesce("_existing", F.lit(0))).alias("_base"),
-        )
-    )
-    day = F.floor(F.col("first_us") / F.lit(86_400_000_000)).cast("long")
-    ranked = rank_within_groups(
-        valid.join(campaign, "label").withColumn("_day", day), ["label"], ["first_us", "device_id", "frame_no"], "_day", "_r"
-    ).filter(F.col("_r") <= F.col("_room"))
-    stamp = framing.utc_stamp(F.col("first_us"))
-    tagged = ranked.select(
-        "device_id",
-        "frame_no",
-        F.concat_ws(
-            "_", label_slug("label"), F.format_string("%03d", (F.col("_base") + F.col("_r")).cast("long")), stamp
-        ).alias("source_file"),
-        "label",
-        F.lit(CAPTURED_ORIGIN).alias("origine"),
-        "ticks",
-    )
-    return _unpack(tagged).select("source_file", "label", "origine", "sample_idx", *CHANNELS, "device_id", "frame_no")
-
-
-COLLECTED_SCHEMA = (
-    "source_file string, label string, origine string, sample_idx int, "
-    + ", ".join(f"{c} double" for c in CHANNELS)
-    + ", device_id string, frame_no long"
-)
-
-
-def collect_campaign(
-    spark: SparkSession, lines: DataFrame, requests: DataFrame, targets: DataFrame, existing: DataFrame, out: str
-) -> DataFrame:
-    """Run the collection stream over ``lines`` into ``out``.
-
-    Each micro-batch stores its kept recordings under its batch id and
-    counts only what earlier batches stored, so a replayed batch rewrites the
-    same rows and a restarted campaign resumes where it stopped."""
-    store = os.path.join(out, "recordings")
-    counts = (
-        existing.select(trim_label("label").alias("label"), "source_file")
-        .groupBy("label")
-        .agg(F.count_distinct("source_file").alias("_existing"))
-    )
-
-    def earlier(batch_id: int) -> DataFrame:
-        if not stored(spark, store):
-            return spark.createDataFrame([], COLLECTED_SCHEMA + ", batch long")
-        return spark.read.schema(COLLECTED_SCHEMA + ", batch long").parquet(store).filter(F.col("batch") < batch_id)
-
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        rows = collect_batch(batch, requests, targets, earlier(batch_id), counts)
-        rows.write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
-
-    query = (
-        sd.frame_stream(lines, keep_samples=True)
-        .writeStream.foreachBatch(keep)
-        .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(COLLECTED_SCHEMA + ", batch long").parquet(store) if stored(spark, store) else (
-        spark.createDataFrame([], COLLECTED_SCHEMA + ", batch long")
-    )
+    live_windows.run(device_line_stream(spark, folder), out, WINDOW_SIZE, score=lambda ticks: score_windows(ticks, model))
+    return live_windows.scores(spark, out)
 
 
 def collect_campaign_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The campaign over the logs of all devices: valid captures are filed under the
-    label they were requested for until it has its quota of new recordings."""
+    label they were requested for until it has its quota of recordings."""
     out = work_dir(spark, "campaign")
-    collected = collect_campaign(
-        spark,
-        device_line_stream(spark, folder),
-        read_table(spark, folder, "capture_requests"),
-        read_table(spark, folder, "campaign_targets"),
-        load_samples(spark, folder),
-        out,
-    )
-    return collected.select(*[c.split()[0] for c in COLLECTED_SCHEMA.split(", ")])
+    requests, targets = (read_table(spark, folder, name) for name in ("capture_requests", "campaign_targets"))
+    campaign.run(device_line_stream(spark, folder), out, requests, targets)
+    return campaign.kept(spark, out)

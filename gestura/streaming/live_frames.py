@@ -6,20 +6,17 @@ earliest new line falls into. Lines may so arrive in any order and however late,
 ``seq`` may start anywhere and have gaps, and after each batch the stored frames are
 those that the batch job would find in the lines received so far.
 
-Everything is stored under the batch's id and computed from what earlier batches
-stored, so a repeated batch rewrites the same rows. No state is held in memory.
+No state is held in memory; see :mod:`gestura.streaming.batch_store`.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gestura.config import CHANNELS, FRAME_TIMEOUT_S
 from gestura.operators import framing
-from gestura.session import stored
+from gestura.streaming.batch_store import BatchStore, run_batches
 
 _CHANNELS = ", ".join(f"{c} double" for c in CHANNELS)
 SCHEMAS = {
@@ -27,74 +24,37 @@ SCHEMAS = {
     "frames": "device_id string, frame_no long, status string, n_samples long, first_seq long, last_seq long, "
     "first_ts timestamp, last_ts timestamp, end_seq long",
     "samples": f"device_id string, frame_no long, sample_idx int, seq long, ts timestamp, {_CHANNELS}",
-    "cuts": "device_id string, from_seq long, from_frame long",
 }
 
 
-def _names(table: str) -> list[str]:
-    return [c.split()[0] for c in SCHEMAS[table].split(", ")]
-
-
-def _read(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """All rows of a stored table with the ``batch`` that wrote them."""
-    schema, path = f"{SCHEMAS[table]}, batch long", os.path.join(out, table)
-    return spark.read.schema(schema).parquet(path) if stored(spark, path) else spark.createDataFrame([], schema)
-
-
-def _current(spark: SparkSession, out: str, table: str, before: int | None = None) -> DataFrame:
-    """Rows of frames or samples that no later batch (up to ``before``) has cut again."""
-    rows, cuts = _read(spark, out, table), _read(spark, out, "cuts")
-    if before is not None:
-        rows, cuts = rows.filter(F.col("batch") < before), cuts.filter(F.col("batch") < before)
-    later = Window.partitionBy("device_id").orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
-    valid = cuts.select("device_id", "batch", F.min("from_frame").over(later).alias("_redone"))
-    return rows.join(valid, ["device_id", "batch"]).filter("_redone is null or frame_no < _redone").select(*_names(table))
+def store_at(spark: SparkSession, out: str, **more: str) -> BatchStore:
+    """The stored frames in ``out``; ``more`` gives columns of further tables kept with them."""
+    return BatchStore(spark, out, SCHEMAS | more, "frame_no")
 
 
 def frames(spark: SparkSession, out: str) -> DataFrame:
     """Every frame of the lines received so far, once."""
-    return _current(spark, out, "frames")
+    return store_at(spark, out).current("frames")
 
 
 def samples(spark: SparkSession, out: str) -> DataFrame:
     """The kept samples of :func:`frames`, numbered from 0 in each frame."""
-    return _current(spark, out, "samples")
+    return store_at(spark, out).current("samples")
 
 
 def add_lines(parsed: DataFrame, batch_id: int, out: str, timeout_s: float = FRAME_TIMEOUT_S) -> None:
     """Store a micro-batch of parsed lines and cut again the frames that it changes."""
-    spark = parsed.sparkSession
-
-    def write(df: DataFrame, table: str) -> None:
-        df.select(*_names(table)).write.mode("overwrite").parquet(os.path.join(out, table, f"batch={batch_id}"))
-
-    known = _read(spark, out, "lines").filter(F.col("batch") < batch_id).select("device_id", "seq")
+    store = store_at(parsed.sparkSession, out)
+    known = store.read("lines", batch_id).select("device_id", "seq")
     usable = parsed.filter(F.col("device_id").isNotNull() & F.col("kind").isin("sample", "end", "fault"))
-    write(framing.distinct_lines(usable).join(known, ["device_id", "seq"], "left_anti"), "lines")
-
-    lines = _read(spark, out, "lines").filter(F.col("batch") <= batch_id)
-    earliest = lines.filter(F.col("batch") == batch_id).groupBy("device_id").agg(F.min("seq").alias("_new"))
-    start = F.coalesce("first_seq", "end_seq")
-    before = _current(spark, out, "frames", batch_id).join(earliest, "device_id").filter(start < F.col("_new"))
-    last = before.groupBy("device_id").agg(F.max("frame_no").alias("from_frame"), F.max(start).alias("from_seq"))
-    write(earliest.join(last, "device_id", "left").withColumn("from_frame", F.coalesce("from_frame", F.lit(0))), "cuts")
-
-    cuts = _read(spark, out, "cuts").filter(F.col("batch") == batch_id).drop("batch")
-    changed = lines.join(cuts, "device_id").filter("from_seq is null or seq >= from_seq").select(*_names("lines"))
+    store.write(framing.distinct_lines(usable).join(known, ["device_id", "seq"], "left_anti"), "lines", batch_id)
+    starts = store.current("frames", batch_id).select("device_id", F.col("frame_no").alias("no"), F.coalesce("first_seq", "end_seq").alias("seq"))
+    changed = store.cut_again(starts, "lines", batch_id)
     cut, kept = framing.frame_segments(framing.segments(changed), timeout_s)
-    renumbered = lambda df: df.join(cuts, "device_id").withColumn("frame_no", F.col("frame_no") + F.col("from_frame"))
-    write(renumbered(framing.frame_samples(kept)), "samples")
-    write(renumbered(cut), "frames")
+    store.write(store.renumbered(framing.frame_samples(kept), batch_id), "samples", batch_id)
+    store.write(store.renumbered(cut, batch_id), "frames", batch_id)
 
 
 def run(parsed: DataFrame, out: str) -> None:
-    """Frame everything that the stream ``parsed`` has available now into ``out``.
-
-    A later call with the same ``out`` goes on where this one stopped."""
-    query = (
-        parsed.writeStream.foreachBatch(lambda batch, batch_id: add_lines(batch, batch_id, out))
-        .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Frame everything that the stream ``parsed`` has available now into ``out``."""
+    run_batches(parsed, out, lambda batch, batch_id: add_lines(batch, batch_id, out))

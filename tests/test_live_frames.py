@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from gestura.operators import framing
-from gestura.streaming import devices as sd
-from gestura.streaming import live_frames
+from gestura.plans.streams import stream_lines
+from gestura.streaming import live_frames, live_windows
 from tests.oracle import spark_rows
 
 START = datetime(2026, 3, 1, 12)
@@ -37,9 +39,28 @@ def test_late_lines_restarts_and_gaps_give_the_batch_frames(spark, tmp_path):
     seen = []
     for part in parts:  # every call is a restart
         spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(lines)
-        live_frames.run(framing.parse_lines(sd.stream_lines(spark, lines)), out)
+        live_frames.run(framing.parse_lines(stream_lines(spark, lines)), out)
         seen += part
         so_far = framing.parse_lines(spark.createDataFrame(seen, schema))
         assert _sorted(live_frames.frames(spark, out)) == _sorted(framing.frame_logs(so_far))
     _, kept = framing.frame_segments(framing.segments(framing.parse_lines(batch)))
     assert _sorted(live_frames.samples(spark, out)) == _sorted(framing.frame_samples(kept))
+
+
+def test_late_lines_restarts_and_gaps_give_the_batch_windows(spark, tmp_path):
+    # Made-up logs: numbering starts above 0 and has gaps, lines come late and twice.
+    rows = _log("a", 1, [f"{i},0,0,0,0,{'nan' if i == 33 else 0}" for i in range(60)]) + _log("b", 40, [SAMPLE, "FIN", "noise"] * 12)
+    schema = "device_id string, seq long, ts timestamp, line string"
+    parts = [rows[40:70], rows[5:45], rows[90:], rows[:12], rows[60:95]]
+    for gap in (0, 3):
+        lines, out, seen = str(tmp_path / f"lines-{gap}"), str(tmp_path / f"out-{gap}"), []
+        total = lambda ticks: ticks.groupBy("device_id", "window_no").agg(F.lit(0).alias("pred_idx"), F.lit("x").alias("pred_label"), F.sum("AxX").alias("score"))
+        for part in parts:  # every call is a restart
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(lines)
+            live_windows.run(framing.parse_lines(stream_lines(spark, lines)), out, size=7, gap=gap, score=total)
+            seen += part
+            so_far = framing.parse_lines(spark.createDataFrame(seen, schema))
+            expected = framing.count_windows(so_far, 7, gap)
+            assert _sorted(live_windows.windows(spark, out)) == _sorted(expected)
+        ticks = framing.window_ticks(so_far, 7, gap).join(expected, ["device_id", "window_no"], "left_semi")
+        assert _sorted(live_windows.scores(spark, out)) == _sorted(total(ticks))
