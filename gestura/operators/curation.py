@@ -61,13 +61,13 @@ def ok_samples(samples: DataFrame, status: DataFrame) -> DataFrame:
     return first_run_samples(samples, status.filter(F.col("status") == "ok"))
 
 
-def quarantined_samples(indexed: DataFrame, status: DataFrame) -> DataFrame:
+def quarantined_samples(samples: DataFrame, status: DataFrame) -> DataFrame:
     """Every row of the rejected recordings, with their status."""
     bad = status.filter(F.col("status") != "ok").select("source_file", "status")
-    return indexed.join(bad, "source_file", "inner")
+    return samples.join(bad, "source_file", "inner")
 
 
-def write_curated(indexed: DataFrame, status: DataFrame, store: str) -> None:
+def write_curated(samples: DataFrame, status: DataFrame, store: str) -> None:
     """Write the curated store and the quarantine, replacing earlier outputs so
     that a rerun on the same input leaves both unchanged.
 
@@ -76,7 +76,7 @@ def write_curated(indexed: DataFrame, status: DataFrame, store: str) -> None:
     """
     cols = ["source_file", "label", "origine", "sample_idx", "line_no"] + list(CHANNELS)
     (
-        ok_samples(indexed, status)
+        ok_samples(samples, status)
         .select(*cols)
         .repartition("source_file")
         .sortWithinPartitions("source_file", "sample_idx")
@@ -85,7 +85,7 @@ def write_curated(indexed: DataFrame, status: DataFrame, store: str) -> None:
         .parquet(f"{store}/curated")
     )
     (
-        quarantined_samples(indexed, status)
+        quarantined_samples(samples, status)
         .select("status", "line_no", "source_file", "label", "origine", *CHANNELS)
         .write.mode("overwrite")
         .partitionBy("status")

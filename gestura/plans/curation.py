@@ -12,7 +12,7 @@ from gestura.operators.ranking import global_rank
 from gestura.operators.runs import BUCKET_ROWS, cell_figures, first_run_samples, index_runs, recording_table
 from gestura.functions.labels import label_from_path as path_label
 from gestura.functions.labels import trim_label
-from gestura.session import cut_lineage, stored
+from gestura.session import cut_lineage, stored, work_dir
 from gestura.sources.tables import read_table, require_columns
 
 SAMPLE_COLUMNS = ["line_no", "source_file", "label", "origine", *CHANNELS]
@@ -45,24 +45,26 @@ def index_export(samples: DataFrame) -> DataFrame:
     )
 
 
-def store_indexed(indexed: DataFrame, store: str, mode: str = "append") -> None:
-    """Write the indexed table partitioned by label. Appending a later export
-    keeps earlier rows; the caller shifts its ``rec_seq`` past the stored ones
-    with :func:`continue_rec_seq`."""
-    indexed.write.mode(mode).partitionBy("label").parquet(store)
+def store_export(samples: DataFrame, store: str, export_id: str) -> DataFrame:
+    """Add an export to a store of indexed samples, and return its rows as stored.
 
+    An export is stored once: with an id that the store has, nothing is written. ``rec_seq``
+    goes on after the recordings stored before. Files are parted by export and label."""
+    spark, path = samples.sparkSession, f"{store}/export={export_id}"
+    indexed = index_export(samples)
+    if not stored(spark, f"{path}/_SUCCESS"):
+        top = 0
+        if stored(spark, store):
+            top = spark.read.schema("rec_seq long").parquet(store).agg(F.coalesce(F.max("rec_seq"), F.lit(0))).first()[0]
+        # The label stays in the rows as well, as a folder name cannot tell an empty one from null.
+        numbered = indexed.withColumns({"rec_seq": F.col("rec_seq") + F.lit(top), "of_label": F.col("label")})
+        numbered.write.mode("overwrite").partitionBy("of_label").parquet(path)
+    return spark.read.schema(indexed.schema).parquet(path).select(*indexed.columns)
 
-def continue_rec_seq(spark: SparkSession, indexed: DataFrame, store: str) -> DataFrame:
-    """Shift ``rec_seq`` of a new export past the largest stored one."""
-    if not stored(spark, store):
-        return indexed
-    top = spark.read.parquet(store).agg(F.coalesce(F.max("rec_seq"), F.lit(0)).alias("_top")).first()["_top"]
-    return indexed.withColumn("rec_seq", F.col("rec_seq") + F.lit(int(top)))
 
-
-def ingest_sample_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the raw export, check its columns and make row order explicit."""
-    return index_export(load_samples(spark, folder))
+def ingest_sample_export(spark: SparkSession, folder: str, store: str | None = None, export_id: str = "first") -> DataFrame:
+    """Load the raw export, check its columns, make row order explicit and store it."""
+    return store_export(load_samples(spark, folder), store or work_dir(spark, "samples"), export_id)
 
 
 def validate_recordings(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,17 +73,12 @@ def validate_recordings(spark: SparkSession, folder: str) -> DataFrame:
     return curation.validate_recordings(recs, 220, 280, finite=True)
 
 
-def curate_recordings(spark: SparkSession, folder: str) -> DataFrame:
-    """Curation status per source file; identical re-exports change nothing."""
-    _, _, recs = recordings_of(spark, folder)
-    return curation.curation_status(recs).drop("run_start")
-
-
-def curate_to_store(spark: SparkSession, folder: str, store: str) -> DataFrame:
-    """Write the curated store and the quarantine, and return the statuses."""
-    _, indexed, recs = recordings_of(spark, folder)
+def curate_recordings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the curated recordings and the quarantine, and return the status of every
+    source file; identical re-exports change nothing."""
+    samples, _, recs = recordings_of(spark, folder)
     status = cut_lineage(curation.curation_status(recs))
-    curation.write_curated(indexed, status, store)
+    curation.write_curated(samples, status, out or work_dir(spark, "curated"))
     return status.drop("run_start")
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gestura.operators import history, metrics
+from gestura.session import work_dir
 from gestura.sources.tables import read_table
 
 
@@ -43,20 +44,14 @@ def accuracy_and_loss(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.accuracy_and_loss(pred)
 
 
-def evaluate_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The four-line metrics report per model and split."""
-    pred, cards = _inputs(spark, folder)
-    return metrics.metrics_report(pred, cards)
-
+def evaluate_predictions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The four-line metrics report per model and split.
 
-def write_evaluation(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the metrics report and the confusion matrix of every model and
-    split under ``out``, and return the report as written."""
+    Writes the report and the confusion matrices under ``out``."""
+    out = out or work_dir(spark, "evaluation")
     pred, cards = _inputs(spark, folder)
     metrics.metrics_report(pred, cards).write.mode("overwrite").parquet(f"{out}/report")
-    metrics.confusion_matrix(pred, cards).write.mode("overwrite").partitionBy("model_id").parquet(
-        f"{out}/confusion"
-    )
+    metrics.confusion_matrix(pred, cards).write.mode("overwrite").partitionBy("model_id").parquet(f"{out}/confusion")
     return spark.read.parquet(f"{out}/report")
 
 

@@ -10,6 +10,7 @@ works on one row per recording.
 from __future__ import annotations
 
 import warnings
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from gestura.operators import metrics, model as mdl, splits
 from gestura.operators.training import Network, TrainConfig, history_frame, train_network, widen_output
 from gestura.plans.signals import OK_ROWS_CTE, ok_rows
 from gestura.plans.splits import THREE_WAY_SPLIT_SQL, ok_recordings
-from gestura.session import cut_lineage
+from gestura.session import cut_lineage, work_dir
 from gestura.sources.tables import read_table
 
 STORED_MODEL = "m2026_04_b"
@@ -44,15 +45,26 @@ def assembled(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(assembled rows, rejected rows) with the split assignment."""
     feats = feature_table(spark, folder)
     assigned, _ = assignment(spark, folder)
-    names = feature_names()
-    wide = feats.select("source_file", "label", *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
-    mdl.check_feature_tables({s: wide for s in ("train", "validation", "test")}, names)
     return mdl.assemble(feats, assigned)
 
 
+def assemble_tables(tables: dict[str, DataFrame], names: list[str] | None = None) -> DataFrame:
+    """Pack the feature tables of the splits, one column for each feature, into vectors.
+
+    Fails if a table lacks ``source_file`` or ``label``, or if its features differ from
+    ``names`` (by default those of the first table) in name or order."""
+    first = next(iter(tables.values()))
+    names = names or [c for c in first.columns if c not in ("source_file", "label")]
+    mdl.check_feature_tables(tables, names)
+    packed = [df.select("source_file", "label", F.lit(split).alias("split"), F.array(*names).alias("features")) for split, df in tables.items()]
+    return reduce(DataFrame.unionByName, packed).filter(~F.exists("features", lambda x: x.isNull()))
+
+
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """One row per recording with its split and the 138 features as a vector."""
-    return assembled(spark, folder)[0]
+    rows, names = cut_lineage(assembled(spark, folder)[0]), feature_names()
+    wide = rows.select("source_file", "label", "split", *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
+    return assemble_tables({x: wide.filter(F.col("split") == x).drop("split") for x in ("train", "validation", "test")}, names)
 
 
 def prepared(spark: SparkSession, folder: str):
@@ -132,16 +144,12 @@ def classify(feats: DataFrame, model: mdl.GestureModel) -> DataFrame:
     return scored.withColumn("pred_label", mdl.label_of(model))
 
 
-def classify_recordings(spark: SparkSession, folder: str, model_id: str = STORED_MODEL) -> DataFrame:
-    """Predicted gesture and score of every curated recording."""
+def classify_recordings(spark: SparkSession, folder: str, model_id: str = STORED_MODEL, out: str | None = None) -> DataFrame:
+    """Predicted gesture and score of every curated recording, written to ``out``."""
+    out = out or work_dir(spark, "classified")
     model = stored_model(spark, folder, model_id)
     feats = mdl.featurize_for(ok_rows(spark, folder), model)
-    return classify(feats, model).select("source_file", "pred_idx", "pred_label", "score")
-
-
-def write_classified(spark: SparkSession, folder: str, out: str, model_id: str = STORED_MODEL) -> DataFrame:
-    """Score every curated recording and write the predictions to ``out``."""
-    classify_recordings(spark, folder, model_id).write.mode("overwrite").parquet(out)
+    classify(feats, model).select("source_file", "pred_idx", "pred_label", "score").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -182,24 +190,22 @@ def trained(spark: SparkSession, folder: str, cfg: TrainConfig = CURRENT):
     return coded, _as_model(result.network, scaler, classes), result
 
 
-def train_mlp(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the current network and score the test recordings."""
-    coded, model, _ = trained(spark, folder, CURRENT)
+def _save(spark: SparkSession, out: str, model: mdl.GestureModel, model_id: str, kind: str, history: list[dict]) -> None:
+    """Write a model with its scaler and class list, and the history of its training."""
+    mdl.save_model(spark, model, model_id, out)
+    history_frame(spark, model_id, kind, history).write.mode("append").parquet(f"{out}/train_history")
+
+
+def train_mlp(spark: SparkSession, folder: str, out: str | None = None, model_id: str = "trained") -> DataFrame:
+    """Train the current network, save it under ``out`` and score the test recordings."""
+    coded, model, result = trained(spark, folder, CURRENT)
+    _save(spark, out or work_dir(spark, "models"), model, model_id, "base", result.history)
     test = coded.filter(F.col("split") == "test")
     return metrics.with_pred(mdl.predict_proba(test, model)).select(
         "source_file", "label_idx", "probability", "pred_idx"
     )
 
 
-def train_and_save(spark: SparkSession, folder: str, out: str, model_id: str = "trained", cfg: TrainConfig = CURRENT):
-    """Train, then save the model with its scaler and class list and the
-    per-epoch history; returns the history as written."""
-    _, model, result = trained(spark, folder, cfg)
-    mdl.save_model(spark, model, model_id, out)
-    history_frame(spark, model_id, "base", result.history).write.mode("append").parquet(f"{out}/train_history")
-    return spark.read.parquet(f"{out}/train_history")
-
-
 def _report(coded: DataFrame, model: mdl.GestureModel, split_names, model_id: str) -> tuple[DataFrame, DataFrame]:
     """(metrics report, confusion matrix) of a model on the given splits."""
     spark = coded.sparkSession
@@ -216,22 +222,16 @@ def _report(coded: DataFrame, model: mdl.GestureModel, split_names, model_id: st
     return metrics.metrics_report(scored, card), metrics.confusion_matrix(scored, card)
 
 
-def train_gesture_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrain from raw samples in one job and report on validation and test."""
-    coded, model, _ = trained(spark, folder, RETRAIN)
-    report, _ = _report(coded, model, ("validation", "test"), "retrain")
-    return report.select("split", "metric", "value")
-
+def train_gesture_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Retrain from raw samples in one job and report on validation and test.
 
-def retrain_and_save(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """The one-job retrain, saving the model, its history, and the report
-    and confusion matrices of validation and test under ``out``."""
+    Writes the model, its history, and the report and confusion matrices under ``out``."""
+    out = out or work_dir(spark, "models")
     coded, model, result = trained(spark, folder, RETRAIN)
-    mdl.save_model(spark, model, "retrain", out)
-    history_frame(spark, "retrain", "retrain", result.history).write.mode("append").parquet(f"{out}/train_history")
+    _save(spark, out, model, "retrain", "retrain", result.history)
     report, confusion = _report(coded, model, ("validation", "test"), "retrain")
     confusion.write.mode("overwrite").parquet(f"{out}/confusion")
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.select("split", "metric", "value").write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 
@@ -296,19 +296,12 @@ def fine_tuned(
     return coded, model, first.history + second.history
 
 
-def fine_tune_new_label(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the dataset's new classes that have enough recordings to the stored model; test-split report."""
-    coded, model, _ = fine_tuned(spark, folder, leave_out_small=True)
-    report, _ = _report(coded, model, ("test",), "finetune")
-    return report.select("split", "metric", "value")
-
+def fine_tune_new_label(spark: SparkSession, folder: str, out: str | None = None, model_id: str = "finetune") -> DataFrame:
+    """Add the dataset's new classes that have enough recordings to the stored model; test-split report.
 
-def fine_tune_and_save(spark: SparkSession, folder: str, out: str, model_id: str = "finetune") -> DataFrame:
-    """Fine-tune, save the widened model with its class list and the
-    two-phase history on one epoch axis; returns the test report."""
-    coded, model, history = fine_tuned(spark, folder)
-    mdl.save_model(spark, model, model_id, out)
-    history_frame(spark, model_id, "finetune", history).write.mode("append").parquet(f"{out}/train_history")
+    Writes the widened model and its history of both phases under ``out``."""
+    coded, model, history = fine_tuned(spark, folder, leave_out_small=True)
+    _save(spark, out or work_dir(spark, "models"), model, model_id, "finetune", history)
     report, _ = _report(coded, model, ("test",), model_id)
     return report.select("split", "metric", "value")
 

@@ -9,7 +9,7 @@ from gestura.operators import splits
 from gestura.plans.curation import recordings_of
 from gestura.plans.signals import OK_ROWS_CTE
 from gestura.operators import curation
-from gestura.session import cut_lineage
+from gestura.session import cut_lineage, work_dir
 
 
 def ok_recordings(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,19 +33,17 @@ def assignment(spark: SparkSession, folder: str) -> DataFrame:
     return assigned
 
 
-def three_way_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign every curated recording to train, validation or test."""
-    return assignment(spark, folder)
+def three_way_split(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Assign every curated recording to train, validation or test.
 
-
-def write_assignment(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the assignment and the left-out labels; returns the left-out ones."""
+    Writes the assignment, and the labels with too few recordings, under ``out``."""
+    out = out or work_dir(spark, "split")
     assigned, left_out = splits.three_way_split(
         ok_recordings(spark, folder).select("source_file", "label"), 0.25, 0.2, 42, 3
     )
     assigned.write.mode("overwrite").parquet(f"{out}/assignment")
     left_out.write.mode("overwrite").parquet(f"{out}/left_out")
-    return spark.read.parquet(f"{out}/left_out")
+    return spark.read.parquet(f"{out}/assignment")
 
 
 def split_label_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,21 +62,24 @@ def stream_count_windows(spark: SparkSession, folder: str) -> DataFrame:
     return live_windows.windows(spark, out)
 
 
-def score_windows(ticks: DataFrame, model: mdl.GestureModel) -> DataFrame:
-    """Label and score of every window whose values are all finite, from its samples."""
+def window_features(ticks: DataFrame, model: mdl.GestureModel) -> DataFrame:
+    """(``device_id``, ``window_no``, ``features``) of every window whose values are all finite."""
     key = ["device_id", "window_no"]
     unusable = F.lit(False)
     for c in model.channels:
         unusable = unusable | is_missing(c) | is_infinite(c)
     finite = ticks.join(ticks.filter(unusable).select(*key).distinct(), key, "left_anti")
-    # One recording for each window; its id is parted again once it is scored.
+    # One recording for each window; its id is parted again afterwards.
     name = F.concat_ws("#", F.col("window_no").cast("string"), "device_id")
     rows = finite.select(name.alias("source_file"), F.lit(None).cast("string").alias("label"), "sample_idx", *model.channels)
-    scored = classify(mdl.featurize_for(rows, model), model)
     number = F.substring_index("source_file", "#", 1)
-    return scored.select(
-        F.substr("source_file", F.length(number) + 2).alias("device_id"), number.cast("long").alias("window_no"), "pred_idx", "pred_label", "score"
-    )
+    device = F.substr("source_file", F.length(number) + 2)
+    return mdl.featurize_for(rows, model).select(device.alias("device_id"), number.cast("long").alias("window_no"), "features")
+
+
+def score_windows(ticks: DataFrame, model: mdl.GestureModel) -> DataFrame:
+    """Label and score of every window whose values are all finite, from its samples."""
+    return classify(window_features(ticks, model), model).select("device_id", "window_no", "pred_idx", "pred_label", "score")
 
 
 def stream_classify_windows(spark: SparkSession, folder: str, model_id: str = STORED_MODEL) -> DataFrame:

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gestura.config import CHANNELS
+from gestura.operators import framing
 from gestura.operators import model as mdl
-from gestura.plans import comparison, datasets
+from gestura.plans import comparison, datasets, live_reports
 
 CELLS = ", ".join(f"{c} double" for c in CHANNELS)
 START = datetime(2026, 3, 1, 12)
@@ -102,3 +103,28 @@ def test_models_are_compared_on_their_own_features(spark):
         assert (got[name].n_scored, got[name].n_unknown) == (len(known), 8 - len(known))
         assert got[name].accuracy == pytest.approx(np.mean([int(np.argmax(p)) == t for t, p in known]))
         assert got[name].loss == pytest.approx(np.mean([-np.log(np.clip(p[t], 1e-7, 1 - 1e-7)) for t, p in known]))
+
+
+def test_board_reports_leave_out_unusable_windows(spark):
+    rng = np.random.default_rng(6)
+    cell = lambda: ",".join(f"{x:.6f}" for x in rng.normal(size=6))
+    texts = [cell() for _ in range(130)]
+    texts[45] = "nan,0,0,0,0,0"
+    lines = spark.createDataFrame([("b", 3 + i, START + timedelta(milliseconds=20 * i), x) for i, x in enumerate(texts)] * 2, "device_id string, seq long, ts timestamp, line string")
+    size = len(CHANNELS) * 23
+    model = mdl.GestureModel(["A", "B"], list(CHANNELS), 20, 1, np.ones(size), np.full(size, 2.0), [rng.normal(size=(size, 2))], [np.zeros(2)])
+    values = [[float(v) for v in x.split(",")] for x in texts]
+    windows = [(str(k), None, i, *row) for k in (0, 2) for i, row in enumerate(values[40 * k : 40 * k + 40])]
+    rows = spark.createDataFrame(windows, f"source_file string, label string, sample_idx int, {CELLS}")
+    scored = {r.source_file: r for r in mdl.predict_proba(mdl.featurize_for(rows, model), model).collect()}
+    z = (np.array([scored[k].features for k in ("0", "2")]) - 1) / 2
+    parsed = framing.parse_lines(lines)
+    got = {r.feature: (r.n_windows, r.mean_z, r.std_z) for r in live_reports.feature_drift(parsed, model, 40).collect()}
+    for i, name in enumerate(mdl.model_feature_names(model)):
+        assert got[name] == (2, pytest.approx(z[:, i].mean()), pytest.approx(z[:, i].std(), abs=1e-9))
+    asked = spark.createDataFrame([("b", 0, "A"), ("b", 1, "A"), ("b", 2, "New")], "device_id string, frame_no long, label string")
+    samples = framing.window_ticks(parsed, 40).withColumnRenamed("window_no", "frame_no")
+    report = {r.label: tuple(r)[2:] for r in live_reports.recognition_by_board(asked, samples, model).collect()}
+    right = int(np.argmax(scored["0"].probability) == 0)
+    assert report["A"] == (True, 1, right, float(right), pytest.approx(max(scored["0"].probability)))
+    assert report["New"] == (False, 1, 0, None, pytest.approx(max(scored["2"].probability)))
