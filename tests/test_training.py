@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from gestura.operators import training
 from gestura.operators.model import forward
 from gestura.operators.training import LOSS_CLIP, Network, TrainConfig, _grads, glorot, train_network, widen_output
 from gestura.plans.modeling import FineTuneError, fine_tuned
@@ -47,7 +48,7 @@ def _blobs(spark, n, seed):
 
 def test_trainer_generalizes_to_held_out_rows(spark):
     train, validation, test = _blobs(spark, 300, 1), _blobs(spark, 60, 2), _blobs(spark, 90, 3)
-    cfg = TrainConfig(hidden=(8,), dropout=0.0, epochs=8, batch=16, patience=3, lr=1e-2, shard_rows=100)
+    cfg = TrainConfig(hidden=(8,), dropout=0.0, epochs=8, batch=16, patience=3, lr=1e-2)
     result = train_network(train, validation, 3, cfg)
     assert 1 <= result.best_epoch <= len(result.history)
     rows = test.collect()
@@ -57,6 +58,19 @@ def test_trainer_generalizes_to_held_out_rows(spark):
     assert accuracy > 0.9
 
 
+def test_partitions_do_not_change_the_weights(spark, monkeypatch):
+    train, validation = _blobs(spark, 200, 4), _blobs(spark, 30, 5)
+    cfg = TrainConfig(hidden=(8,), dropout=0.3, epochs=2, batch=16, lr=1e-2, most_steps=5)
+    one = train_network(train.coalesce(1), validation, 3, cfg)
+    many = train_network(train.repartition(8), validation, 3, cfg)
+    monkeypatch.setattr(training, "PART_ROWS", 7)  # each batch of 40 rows goes over six tasks
+    assert training.lay_out(train, cfg)[1:] == (5, 6)
+    parts = train_network(train, validation, 3, cfg)
+    assert np.allclose(one.network.flat(), many.network.flat(), atol=1e-9)
+    assert np.allclose(one.network.flat(), parts.network.flat(), atol=1e-9)
+    assert np.isclose(one.history[-1]["loss"], parts.history[-1]["loss"])
+
+
 def test_widened_output_keeps_known_classes():
     net = glorot([4, 3, 2], seed=2)
     wide = widen_output(net, ["a", "c"], ["a", "b", "c"])
