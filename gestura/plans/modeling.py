@@ -10,6 +10,7 @@ works on one row per recording.
 from __future__ import annotations
 
 import warnings
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,7 +191,7 @@ def trained(spark: SparkSession, folder: str, cfg: TrainConfig = CURRENT):
     return coded, _as_model(result.network, scaler, classes), result
 
 
-def _save(spark: SparkSession, out: str, model: mdl.GestureModel, model_id: str, kind: str, history: list[dict]) -> None:
+def save_trained(spark: SparkSession, out: str, model: mdl.GestureModel, model_id: str, kind: str, history: list[dict]) -> None:
     """Write a model with its scaler and class list, and the history of its training."""
     mdl.save_model(spark, model, model_id, out)
     history_frame(spark, model_id, kind, history).write.mode("append").parquet(f"{out}/train_history")
@@ -199,7 +200,7 @@ def _save(spark: SparkSession, out: str, model: mdl.GestureModel, model_id: str,
 def train_mlp(spark: SparkSession, folder: str, out: str | None = None, model_id: str = "trained") -> DataFrame:
     """Train the current network, save it under ``out`` and score the test recordings."""
     coded, model, result = trained(spark, folder, CURRENT)
-    _save(spark, out or work_dir(spark, "models"), model, model_id, "base", result.history)
+    save_trained(spark, out or work_dir(spark, "models"), model, model_id, "base", result.history)
     test = coded.filter(F.col("split") == "test")
     return metrics.with_pred(mdl.predict_proba(test, model)).select(
         "source_file", "label_idx", "probability", "pred_idx"
@@ -228,7 +229,7 @@ def train_gesture_model(spark: SparkSession, folder: str, out: str | None = None
     Writes the model, its history, and the report and confusion matrices under ``out``."""
     out = out or work_dir(spark, "models")
     coded, model, result = trained(spark, folder, RETRAIN)
-    _save(spark, out, model, "retrain", "retrain", result.history)
+    save_trained(spark, out, model, "retrain", "retrain", result.history)
     report, confusion = _report(coded, model, ("validation", "test"), "retrain")
     confusion.write.mode("overwrite").parquet(f"{out}/confusion")
     report.select("split", "metric", "value").write.mode("overwrite").parquet(f"{out}/report")
@@ -239,27 +240,12 @@ class FineTuneError(ValueError):
     """Raised when the data cannot extend the base model's classes."""
 
 
-def fine_tuned(
-    spark: SparkSession, folder: str, base_id: str = STORED_MODEL, min_per_label: int = 5, leave_out_small: bool = False
-):
+def fine_tune(rows: DataFrame, base: mdl.GestureModel) -> tuple[DataFrame, mdl.GestureModel, list[dict]]:
     """(coded rows, widened model, history): the base model's scaler and hidden
-    layers kept, the output widened to the sorted dataset labels, trained
+    layers kept, the output widened to the sorted labels of ``rows``, trained
     head-only and then end to end with balanced class weights.
 
-    Labels with fewer than ``min_per_label`` recordings fail the job, or with
-    ``leave_out_small`` are left out with a warning that names them."""
-    base = stored_model(spark, folder, base_id)
-    recs = ok_recordings(spark, folder).select("source_file", "label")
-    assigned, too_small = splits.three_way_split(recs, 0.2, 0.2, 42, min_per_label)
-    small = [f"{r.label!r} has {r.n_recordings}" for r in too_small.orderBy("label").collect()]  # labels only
-    if small:
-        message = f"every label needs {min_per_label} recordings: {', '.join(small)}"
-        if not leave_out_small:
-            raise FineTuneError(message)
-        warnings.warn(message, stacklevel=2)
-    feats = mdl.featurize_for(ok_rows(spark, folder), base)
-    rows, _ = mdl.assemble(feats, assigned)
-    rows = cut_lineage(rows)
+    ``rows`` has (``source_file``, ``label``, ``split``, ``features`` of the base model)."""
     classes = mdl.fit_classes(rows)
     new = [c for c in classes if c not in base.labels]
     gone = [c for c in base.labels if c not in classes]
@@ -288,20 +274,36 @@ def fine_tuned(
         init=first.network,
         phase=2,
     )
-    model = mdl.GestureModel(
-        labels=classes, channels=base.channels, n_fft=base.n_fft, first_bin=base.first_bin,
-        mean=base.mean, scale=base.scale, weights=second.network.weights, biases=second.network.biases,
-        interval_ms=base.interval_ms,
-    )
+    model = replace(base, labels=classes, weights=second.network.weights, biases=second.network.biases)
     return coded, model, first.history + second.history
 
 
+def fine_tuned(
+    spark: SparkSession, folder: str, base_id: str = STORED_MODEL, min_per_label: int = 5, leave_out_small: bool = False
+):
+    """What :func:`fine_tune` makes of a stored model and the dataset's recordings.
+
+    Labels with fewer than ``min_per_label`` recordings fail the job, or with
+    ``leave_out_small`` are left out with a warning that names them."""
+    base = stored_model(spark, folder, base_id)
+    recs = ok_recordings(spark, folder).select("source_file", "label")
+    assigned, too_small = splits.three_way_split(recs, 0.2, 0.2, 42, min_per_label)
+    small = [f"{r.label!r} has {r.n_recordings}" for r in too_small.orderBy("label").collect()]  # labels only
+    if small:
+        message = f"every label needs {min_per_label} recordings: {', '.join(small)}"
+        if not leave_out_small:
+            raise FineTuneError(message)
+        warnings.warn(message, stacklevel=2)
+    rows, _ = mdl.assemble(mdl.featurize_for(ok_rows(spark, folder), base), assigned)
+    return fine_tune(cut_lineage(rows), base)
+
+
 def fine_tune_new_label(spark: SparkSession, folder: str, out: str | None = None, model_id: str = "finetune") -> DataFrame:
     """Add the dataset's new classes that have enough recordings to the stored model; test-split report.
 
     Writes the widened model and its history of both phases under ``out``."""
     coded, model, history = fine_tuned(spark, folder, leave_out_small=True)
-    _save(spark, out or work_dir(spark, "models"), model, model_id, "finetune", history)
+    save_trained(spark, out or work_dir(spark, "models"), model, model_id, "finetune", history)
     report, _ = _report(coded, model, ("test",), model_id)
     return report.select("split", "metric", "value")
 
