@@ -23,8 +23,8 @@ from gestura.llm.shared import Scratch, map_rows, regrouped, small_batches
 
 #: Runs of letters.
 WORD = re.compile(r"[^\W\d_]+")
-#: Longest piece, and probability of a character that no piece covers.
-PIECE_CHARS, UNKNOWN = 6, 1e-7
+#: Probability of a character that no piece covers.
+UNKNOWN = 1e-7
 #: Base of the polynomial hash of strings.
 HASH_BASE = 0x9E3779B97F4A7C15
 UNDETERMINED = "und"
@@ -35,16 +35,18 @@ def vocabulary(rank_file: bytes) -> set[str]:
     pieces = set()
     for line in rank_file.splitlines():
         text = base64.b64decode(line.split()[0]).decode("utf-8", "ignore").lower() if line.strip() else ""
-        if text.strip(" ").isalpha() and len(text) <= PIECE_CHARS and " " not in text[1:]:
+        if text.strip(" ").isalpha() and " " not in text[1:]:
             pieces.add(text)
     return pieces
 
 
-def spans_of(word: str, pieces) -> list[tuple[int, int, str]]:
-    """(start, end, piece) of every piece in a word; a character without one stands for itself."""
+def spans_of(word: str, pieces, longest: int) -> list[tuple[int, int, str]]:
+    """(start, end, piece) of every piece in a word; a character without one stands for itself.
+
+    No piece has more than ``longest`` characters."""
     found = []
     for start in range(len(word)):
-        ends = [end for end in range(start + 1, min(len(word), start + PIECE_CHARS) + 1) if word[start:end] in pieces]
+        ends = [end for end in range(start + 1, min(len(word), start + longest) + 1) if word[start:end] in pieces]
         if start + 1 not in ends:
             found.append((start, start + 1, ""))
         found += [(start, end, word[start:end]) for end in ends]
@@ -58,8 +60,11 @@ class WordScorer:
         hashes = np.array([self.hash_of(x) for x in pieces], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.languages = hashes[order], languages
-        # Row 0 stands for strings that are no piece.
-        self.probability = np.vstack([np.zeros((1, languages)), np.array(list(pieces.values())).reshape(-1, languages)[order]])
+        self.longest = max(map(len, pieces), default=1)
+        self.probability = np.array(list(pieces.values())).reshape(-1, languages)[order]
+        # Most strings are no piece; the first bits of their hash tell it without a search.
+        self.taken = np.zeros(1 << 20, bool)
+        self.taken[self.hashes >> np.uint64(44)] = True
 
     @staticmethod
     def hash_of(text: str) -> int:
@@ -68,10 +73,13 @@ class WordScorer:
             value = (value * HASH_BASE + ord(char) + 1) % 2**64
         return value
 
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.hashes, hashes)
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces, and the rows of those pieces."""
+        maybe = np.flatnonzero(self.taken[hashes >> np.uint64(44)])
+        at = np.searchsorted(self.hashes, hashes[maybe])
         at[at == len(self.hashes)] = 0
-        return np.where(self.hashes[at] == hashes, at + 1, 0)
+        found = self.hashes[at] == hashes[maybe]
+        return maybe[found], at[found]
 
     def scores(self, words: list[str]) -> np.ndarray:
         """The log-probability of each word in each language, summed over its segmentations."""
@@ -95,12 +103,13 @@ class WordScorer:
         ended = np.zeros((len(words), self.languages))
         hashes: list[np.ndarray] = []  # of the strings of 1, 2, ... characters that end here
         for at in range(width):
-            hashes = [codes[at], *(h * np.uint64(HASH_BASE) + codes[at] for h in hashes[: PIECE_CHARS - 1])]
-            for size, ids in enumerate(map(self.look_up, hashes), 1):
-                p = self.probability[ids]
-                total[at + 1] += total[at + 1 - size] * (np.where(ids[:, None] > 0, p, UNKNOWN) if size == 1 else p)
-            if at % 16 == 15:  # keep long words from vanishing
-                recent = total[max(0, at + 2 - PIECE_CHARS) : at + 2]
+            hashes = [codes[at], *(h * np.uint64(HASH_BASE) + codes[at] for h in hashes[: self.longest - 1])]
+            total[at + 1] = total[at] * UNKNOWN
+            for size, (rows, pieces) in enumerate(map(self.look_up, hashes), 1):
+                reached = total[at + 1 - size, rows] * self.probability[pieces]
+                total[at + 1, rows] = reached if size == 1 else total[at + 1, rows] + reached
+            if at % 8 == 7:  # keep long words from vanishing
+                recent = total[max(0, at + 2 - self.longest) : at + 2]
                 top = recent.max(axis=(0, 2))
                 recent /= top[:, None]
                 logs += np.log(top)
@@ -109,9 +118,9 @@ class WordScorer:
         return ended
 
 
-def expected_pieces(word: str, probability: dict[str, float]) -> dict[str, float]:
+def expected_pieces(word: str, probability: dict[str, float], longest: int) -> dict[str, float]:
     """How often each piece occurs in a word on average, over its segmentations."""
-    spans = spans_of(word, probability)
+    spans = spans_of(word, probability, longest)
     ahead, behind = [1.0] + [0.0] * len(word), [0.0] * len(word) + [1.0]
     weight = [probability[piece] if piece else UNKNOWN for _, _, piece in spans]
     for (start, end, _), p in zip(spans, weight, strict=True):
@@ -126,22 +135,26 @@ def expected_pieces(word: str, probability: dict[str, float]) -> dict[str, float
     return found
 
 
-def words_of(text: str | None) -> list[str]:
-    return [" " + word for word in WORD.findall(text.lower())] if text else []
+def words_of(text: str | None, size: int) -> Iterator[str]:
+    """The words of a text, each after a space, in parts of at most ``size`` characters."""
+    for word in WORD.findall(text.lower()) if text else ():
+        word = " " + word
+        yield from (word[i : i + size] for i in range(0, len(word), size))
 
 
 def fit(
     docs: DataFrame, rank_file: bytes, text_col: str = "text", lang_col: str = "lang",
-    docs_per_language: int = 1_500, rounds: int = 3, longest_word: int = 40,
+    docs_per_language: int = 1_500, rounds: int = 3, part_chars: int = 40,
 ) -> tuple[list[str], dict[str, tuple[float, ...]]]:
     """Learn (languages, piece probabilities by language) from labelled texts.
 
     Rows without a text or language are not used. Of a language with more than
     ``docs_per_language`` texts about as many are used, chosen by a hash of the text;
-    words beyond ``longest_word`` characters don't count. The model's size is that of the
+    words beyond ``part_chars`` characters are learned in parts. The model's size is that of the
     vocabulary, whatever the corpus.
     """
     pieces = vocabulary(rank_file)
+    longest = max(map(len, pieces), default=1)
     scratch = Scratch(docs.sparkSession, "language-model")
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("text is not null and lang is not null")
     sizes = known.groupBy("lang").count()
@@ -150,7 +163,7 @@ def fit(
 
     def split():
         def count(rows):
-            found = Counter((lang, word) for lang, text in zip(rows["lang"], rows["text"], strict=True) for word in words_of(text) if len(word) <= longest_word)
+            found = Counter((lang, word) for lang, text in zip(rows["lang"], rows["text"], strict=True) for word in words_of(text, part_chars))
             return {"lang": [k[0] for k in found], "word": [k[1] for k in found], "n": found.values()}
 
         return count
@@ -165,7 +178,7 @@ def fit(
             def count(rows):
                 found: Counter = Counter()
                 for lang, word, n in zip(rows["lang"], rows["word"], rows["n"], strict=True):
-                    for piece, times in expected_pieces(word, model[lang]).items():
+                    for piece, times in expected_pieces(word, model[lang], longest).items():
                         found[lang, piece] += n * times
                 return {"lang": [k[0] for k in found], "piece": [k[1] for k in found], "n": found.values()}
 

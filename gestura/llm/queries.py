@@ -47,6 +47,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         joined(F.col("spans")).alias("spans"),
         "n_copied",
         "n_live",
+        "n_shared",
+        "most_repositories",
     )
 
 

@@ -68,9 +68,11 @@ def secrets(
     """Find credentials and tell copied examples from live-looking ones.
 
     Returns one row for each document row: (``doc_id``, ``spans`` array of (kind, start,
-    end, value_hash, random), ``n_copied`` long, ``n_live`` long). A candidate is copied
-    if at least ``many_owners`` distinct owners have its value, and live-looking if one
-    owner alone has it and it looks random. Values leave the text only as hashes. Null
+    end, value_hash, random), ``n_copied``, ``n_live``, ``n_shared``, ``most_repositories``,
+    all long). A value is copied if at least ``many_owners`` distinct owners have it,
+    live-looking if one owner alone has it and it looks random, and shared if it has more
+    than one owner but not many. ``most_repositories`` is that of the document's most
+    widespread value. Values leave the text only as hashes. Null
     texts have no spans; null owners count as none. Ids should be distinct; rows that
     repeat an id share their counts.
     """
@@ -100,7 +102,8 @@ def secrets(
         .agg(
             F.count_if(F.col("owners") >= many_owners).alias("n_copied"),
             F.count_if((F.col("owners") <= 1) & F.col("random")).alias("n_live"),
+            F.count_if((F.col("owners") > 1) & (F.col("owners") < many_owners)).alias("n_shared"),
             F.max("repositories").alias("most_repositories"),
         )
     )
-    return found.select("doc_id", "spans").join(per_doc, "doc_id", "left").na.fill(0, ["n_copied", "n_live", "most_repositories"])
+    return found.select("doc_id", "spans").join(per_doc, "doc_id", "left").na.fill(0, ["n_copied", "n_live", "n_shared", "most_repositories"])
