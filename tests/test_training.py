@@ -71,6 +71,20 @@ def test_partitions_do_not_change_the_weights(spark, monkeypatch):
     assert np.isclose(one.history[-1]["loss"], parts.history[-1]["loss"])
 
 
+def test_an_epoch_of_small_batches_takes_few_jobs(spark, monkeypatch):
+    train, validation = _blobs(spark, 200, 4), _blobs(spark, 30, 5)
+    cfg = TrainConfig(hidden=(8,), dropout=0.3, epochs=2, batch=16, lr=1e-2)
+    monkeypatch.setattr(training, "RUN_ROWS", 50)
+    jobs, take = [], training.take_run
+    monkeypatch.setattr(training, "take_run", lambda *args: jobs.append(args[2]) or take(*args))
+    runs = train_network(train, validation, 3, cfg)
+    # 13 batches in runs of 3; every epoch takes each batch once.
+    assert len(jobs) == 2 * 5 and sorted(sum(jobs[:5], [])) == sorted(sum(jobs[5:], [])) == list(range(13))
+    monkeypatch.setattr(training, "PART_ROWS", 7)  # the same steps with gradients summed over three tasks
+    parts = train_network(train, validation, 3, cfg)
+    assert len(jobs) == 10 and np.allclose(runs.network.flat(), parts.network.flat(), atol=1e-9)
+
+
 def test_widened_output_keeps_known_classes():
     net = glorot([4, 3, 2], seed=2)
     wide = widen_output(net, ["a", "c"], ["a", "b", "c"])
