@@ -1,8 +1,8 @@
 """Removal of repeated and nearly repeated lines across documents.
 
 Lines get MinHash signatures over character shingles; lines that share a band are
-compared exactly, links are joined into components, and each component keeps its first
-line.
+compared by signature and then exactly, links are joined into components, and each
+component keeps its first line.
 """
 
 from __future__ import annotations
@@ -13,25 +13,28 @@ from functools import reduce
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from gestura.llm.linking import connected_components, link_groups, shared_groups
-from gestura.llm.minhash import set_comparer
+from gestura.llm.minhash import set_comparer, signature_comparer
 from gestura.llm.shared import Scratch, free_name, map_rows, small_side
 
 #: Characters of a shingle. A changed character changes this many shingles, so lines of 45
 #: characters or more that differ in one have a similarity of at least 0.8.
 SHINGLE = 5
-#: Bands of a signature and minima of a band. Lines are compared if they share two bands,
-#: which about 6 in 100,000 pairs with a similarity of 0.8 do not.
-BANDS, BAND_ROWS = 24, 4
-BANDS_AT_ONCE = 8
+#: Bands of a signature and minima of a band. Lines are compared if they share a band, which
+#: about 5 in 100,000 pairs with a similarity of 0.8 do not.
+BANDS, BAND_ROWS = 25, 5
+BANDS_AT_ONCE = 5
+#: Signatures are compared with this much slack below the similarity asked for: five
+#: standard deviations of the estimate at 0.8.
+SLACK = 0.18
 #: Characters that are hashed at a time, so that the arrays stay in the processor's cache.
 CHUNK = 1 << 16
 
 _RANDOM = np.random.default_rng(7_031_999)
-_PLACES = _RANDOM.integers(1, 2**63, SHINGLE + BAND_ROWS + 1, dtype=np.uint64) | np.uint64(1)
+_PLACES = _RANDOM.integers(1, 2**63, SHINGLE + 1, dtype=np.uint64) | np.uint64(1)
 _FACTORS = _RANDOM.integers(1, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_TERMS = _RANDOM.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32)
 
 
 def chunks(lines: list[str], size: int = CHUNK) -> Iterator[list[str]]:
@@ -67,13 +70,14 @@ def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_keys(lines: list[str]) -> np.ndarray:
-    """One row of band keys for each line; lines must not be empty."""
+    """One row of bands for each line: the lowest bytes of the band's hash minima. Lines must not be empty."""
     mixed, lengths = shingles(lines)
     low, starts = mixed.astype(np.uint32), np.cumsum(lengths) - lengths
-    minima = np.stack([np.minimum.reduceat(low * a + b, starts) for a, b in zip(_FACTORS, _TERMS, strict=True)], axis=1)
-    bands = minima.reshape(len(lines), BANDS, BAND_ROWS).astype(np.uint64)
-    keys = (bands * _PLACES[SHINGLE : SHINGLE + BAND_ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * _PLACES[-1]
-    return (keys ^ (keys >> np.uint64(31))).view(np.int64)
+    hashed, minima = np.empty_like(low), np.empty((len(lines), BANDS * BAND_ROWS), np.uint8)
+    for i, factor in enumerate(_FACTORS):
+        np.multiply(low, factor, out=hashed)
+        minima[:, i] = np.minimum.reduceat(hashed, starts)
+    return minima.view(f"V{BAND_ROWS}")
 
 
 def shingle_sets(packed: list[bytes]) -> list[bytes]:
@@ -92,33 +96,34 @@ def shingle_sets(packed: list[bytes]) -> list[bytes]:
     return sets
 
 
-def band_comparer(packed: list[bytes]):
-    """Compares the lowest 16 bits of all band keys: similar lines share two bands or more."""
-    keys = np.frombuffer(b"".join(packed), np.int16).reshape(len(packed), -1)
-    return lambda i, others: (keys[others] == keys[i]).sum(axis=1) >= 2
+def similar_lines(lines: DataFrame, signed: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """(``line_key``, ``line_check``, ``component``) of lines that are like another one.
 
-
-def similar_lines(lines: DataFrame, banded: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
-    """(``line_key``, ``component``) of lines that are like another one.
-
-    ``lines`` has (``line_key``, ``line_check``, ``line``), ``banded`` (``line_key``,
-    ``line_check``, ``bands``, ``packed``) with each key once. Bands are joined a few at a
+    ``lines`` has (``line_key``, ``line_check``, ``line``), ``signed`` (``line_key``,
+    ``line_check``, ``signature``); both may repeat lines. Bands are grouped a few at a
     time, so that shuffles stay small beside the texts.
     """
-    payloads = banded.select(F.col("line_key").alias("id"), F.col("packed").alias("payload"))
+    band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", i * BAND_ROWS + 1, BAND_ROWS))
     found = []
-    for start in range(1, BANDS, BANDS_AT_ONCE):
-        members = banded.select(F.explode(F.slice("bands", start, BANDS_AT_ONCE)).alias("group_key"), F.col("line_key").alias("id"))
-        groups = scratch.table(shared_groups(members, scratch), "groups")
-        found.append(scratch.table(link_groups(groups, payloads, band_comparer), f"links-{start}"))
-        scratch.drop("busy", "shared", "groups")
-    candidates = connected_components(reduce(DataFrame.unionByName, found), scratch, "candidates")
-    wanted = candidates.selectExpr("id line_key").join(banded.select("line_key", "line_check"), "line_key")
+    for start in range(0, BANDS, BANDS_AT_ONCE):
+        keys = F.array(*map(band, range(start, min(start + BANDS_AT_ONCE, BANDS))))
+        members = signed.select(F.explode(keys).alias("group_key"), F.col("line_key").alias("id"))
+        found.append(scratch.table(shared_groups(members, scratch), f"groups-{start}"))
+        scratch.drop("busy", "shared")
+    # Similar lines share several bands, mostly with the same lines in them.
+    groups = scratch.table(reduce(DataFrame.unionByName, found).distinct(), "groups")
+    ids = scratch.table(groups.selectExpr("id line_key").distinct(), "grouped")
+    one = signed.join(small_side(ids), "line_key", "left_semi").groupBy("line_key").agg(F.min(F.struct("line_check", "signature")).alias("x"))
+    one = scratch.table(one.select("line_key", "x.*"), "signatures")
+    alike = link_groups(groups, one.selectExpr("line_key id", "signature payload"), signature_comparer(percent / 100 - SLACK))
+    candidates = connected_components(alike, scratch, "candidates")
+    wanted = candidates.selectExpr("id line_key").join(one.select("line_key", "line_check"), "line_key")
     texts = lines.join(small_side(wanted), ["line_key", "line_check"]).groupBy("line_key").agg(F.min("line").alias("line"))
     sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
     groups = candidates.join(sizes, "component").selectExpr("component group_key", "id", "size")
     links = link_groups(groups, texts.selectExpr("line_key id", "cast(line as binary) payload"), set_comparer(percent), prepare=shingle_sets)
-    return connected_components(links, scratch, "lines").withColumnRenamed("id", "line_key")
+    components = connected_components(links, scratch, "lines").withColumnRenamed("id", "line_key")
+    return components.join(one.select("line_key", "line_check"), "line_key")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -145,24 +150,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def make():
         def run(rows):
-            keys = [x for part in chunks(rows["line"]) for x in band_keys(part)]
-            return {k: rows[k] for k in ("line_key", "line_check")} | {"bands": keys}
+            return rows | {"signature": [x.tobytes() for part in chunks(rows.pop("line")) for x in band_keys(part)]}
 
         return run
 
-    # Written before it is sorted, so that Python workers and the sort don't need memory at once.
-    every = scratch.table(map_rows(lines.select("line_key", "line_check", "line"), make, "line_key long, line_check int, bands array<long>", rows=10_000), "all")
-    lowest = F.transform("bands", lambda x: F.lpad(F.right(F.hex(x), F.lit(4)), 4, "0"))
-    banded = scratch.table(every.dropDuplicates(["line_key"]).withColumn("packed", F.unhex(F.array_join(lowest, ""))), "bands")
-    scratch.drop("all")
-    components = similar_lines(lines.select("line_key", "line_check", "line"), banded, scratch, percent)
-    components = scratch.table(components.join(banded.select("line_key", "line_check"), "line_key"), "components")
-    placed = lines.select("doc_id", "line_no", "line_key", "line_check").join(small_side(components), ["line_key", "line_check"], "left")
-    placed = scratch.table(placed.selectExpr("doc_id", "line_no", "coalesce(component, line_key) component", "if(component is null, line_check, 0) line_check"), "placed")
+    places = lines.select("doc_id", "line_no", "line_key", "line_check")
+    schema = StructType([*places.schema.fields, StructField("signature", BinaryType())])
+    signed = scratch.table(map_rows(lines, make, schema), "signed")
+    components = scratch.table(similar_lines(lines.select("line_key", "line_check", "line"), signed, scratch, percent), "components")
+    placed = signed.select(*places.columns).join(small_side(components), ["line_key", "line_check"], "left")
+    placed = placed.selectExpr("doc_id", "line_no", "coalesce(component, line_key) component", "if(component is null, line_check, 0) line_check")
     same = ["component", "line_check"]
     first = placed.groupBy(*same).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     dropped = scratch.result(
-        placed.join(first, same)
+        placed.join(small_side(scratch.table(first.drop("n"), "first")), same)
         .filter("struct(doc_id, line_no) != first")
         .groupBy("doc_id")
         .agg(F.collect_set("line_no").alias("dropped"))

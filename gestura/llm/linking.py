@@ -18,6 +18,8 @@ from gestura.llm.shared import Scratch, small_batches, small_side
 
 #: Rows of a block; two blocks meet in a task.
 BLOCK_ROWS = 1000
+#: Links that leave a task in one batch; most groups have only one or two.
+LINKS_AT_ONCE = 10_000
 
 
 def shared_groups(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -107,11 +109,19 @@ def link_groups(
     ``prepare`` turns shuffled payloads into what ``comparer`` takes, a whole batch at a time.
     """
 
+    def as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        ends = np.array(links, dtype=np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[int, int]] = []
         for ids, packed in runs_of_blocks(batches, prepare):
-            links = np.array(spanning_links(ids, comparer(packed)), dtype=np.int64).reshape(-1, 2)
-            if len(links):
-                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+            found += spanning_links(ids, comparer(packed))
+            if len(found) >= LINKS_AT_ONCE:
+                yield as_batch(found)
+                found = []
+        if found:
+            yield as_batch(found)
 
     small_batches(groups.sparkSession)
     keys = ["group_key", "lo", "hi"]
