@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gestura.config import CHANNELS
 from gestura.operators import framing
 from gestura.operators import model as mdl
+from gestura.plans.datasets import captures
 from gestura.plans import comparison, datasets, live_reports
 
 CELLS = ", ".join(f"{c} double" for c in CHANNELS)
@@ -128,3 +129,9 @@ def test_board_reports_leave_out_unusable_windows(spark):
     right = int(np.argmax(scored["0"].probability) == 0)
     assert report["A"] == (True, 1, right, float(right), pytest.approx(max(scored["0"].probability)))
     assert report["New"] == (False, 1, 0, None, pytest.approx(max(scored["2"].probability)))
+
+
+def test_device_logs_are_cut_once(spark, data_root):
+    asked, samples = captures(spark, f"{data_root}/sf0.001")
+    assert not asked.inputFiles() and not samples.inputFiles()  # nothing reads the logs again
+    assert samples.join(asked, ["device_id", "frame_no"], "left_anti").count() == 0
