@@ -55,6 +55,8 @@ def extend(
     with the number of recordings of each label that is too small. Models and labels are
     few; samples and features stay on the executors."""
     spark = samples.sparkSession
+    # Written once: every model reads all samples, and those of one recording.
+    samples = cut_lineage(samples.select("source_file", "label", "sample_idx", *CHANNELS))
     recordings = cut_lineage(samples.groupBy("source_file").agg(F.first("label").alias("label")))
     counts = {r.label: r["count"] for r in recordings.groupBy("label").count().collect()}
     short = sorted(label for label, n in counts.items() if n < min_per_label)

@@ -43,3 +43,16 @@ def test_one_refused_model_does_not_stop_the_others(spark, data_root, tmp_path):
     base, saved = cards.filter("model_id = 'm2026_04_b'").first(), read_saved_model(spark, out, "m2026_04_b")
     assert saved.labels == sorted([*base.labels, *extended.new_labels]) and saved.first_bin == base.first_bin
     assert {r.phase for r in spark.read.parquet(f"{out}/train_history").collect()} == {1, 2}
+
+
+def test_samples_are_curated_once_for_all_models(spark, data_root, tmp_path):
+    folder, read = f"{data_root}/sf0.01", []
+    params, cards = (read_table(spark, folder, name) for name in ("model_params", "model_cards"))
+
+    def featurize(rows, card):
+        read.extend(rows.inputFiles())
+        return current_features(rows, card)
+
+    with pytest.warns(UserWarning):
+        extend(ok_rows(spark, folder), params, cards.filter("model_id = 'm2026_04_b'"), str(tmp_path), {"m2026_04_b": featurize})
+    assert read == []  # the export itself is not read again
