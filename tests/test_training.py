@@ -9,6 +9,7 @@ import pytest
 from gestura.operators import training
 from gestura.operators.model import forward
 from gestura.operators.training import LOSS_CLIP, Network, TrainConfig, _grads, glorot, train_network, widen_output
+from gestura.plans import curation, modeling
 from gestura.plans.modeling import FineTuneError, fine_tuned
 
 
@@ -96,3 +97,10 @@ def test_widened_output_keeps_known_classes():
 def test_fine_tuning_names_labels_with_too_few_recordings(spark, data_root):
     with pytest.raises(FineTuneError, match=r"needs 5 recordings: '.+' has [0-4](,|$)"):
         fine_tuned(spark, f"{data_root}/sf0.001")
+
+
+def test_recordings_are_judged_once_for_split_and_features(spark, data_root, monkeypatch):
+    calls, judge = [], curation.recording_table
+    monkeypatch.setattr(curation, "recording_table", lambda rows: calls.append(1) or judge(rows))
+    modeling.assembled(spark, f"{data_root}/sf0.001")
+    assert len(calls) == 1
