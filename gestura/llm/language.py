@@ -195,6 +195,18 @@ def fit(
     return languages, {piece: tuple(model[lang][piece] for lang in languages) for piece in pieces}
 
 
+def text_sums(scores: np.ndarray, codes: np.ndarray, starts: np.ndarray, at_once: int = 100) -> np.ndarray:
+    """The scores of each text's words, summed for ``at_once`` texts at a time.
+
+    ``codes`` has the row of ``scores`` for each word, ``starts`` where each text's words begin."""
+    total = np.empty((len(starts), scores.shape[1]))
+    for i in range(0, len(starts), at_once):
+        own = starts[i : i + at_once]
+        end = starts[i + at_once] if i + at_once < len(starts) else len(codes)
+        total[i : i + at_once] = np.add.reduceat(scores[codes[own[0] : end]], own - own[0])
+    return total
+
+
 def predict(docs: DataFrame, model: tuple[list[str], dict[str, tuple[float, ...]]], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Predict the language of whole texts.
 
@@ -215,7 +227,7 @@ def predict(docs: DataFrame, model: tuple[list[str], dict[str, tuple[float, ...]
             known = np.array([bool(x) for x in table])
             scores = scorer.scores([" " + x if x else "" for x in table])
             codes, starts = coded.indices.to_numpy(), words.offsets.to_numpy()[:-1]
-            total = np.add.reduceat(scores[codes], starts)
+            total = text_sums(scores, codes, starts)
             odds = np.exp(total - total.max(axis=1, keepdims=True))
             best, lettered = odds.argmax(axis=1), np.logical_or.reduceat(known[codes], starts)
             yield pa.RecordBatch.from_arrays([
