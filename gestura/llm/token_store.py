@@ -30,6 +30,8 @@ CUT = re.compile(r"(?<=\S)(?= \S)")
 WIDE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]{2}"
 #: Pieces that a worker remembers with their ids, about 100 MB.
 REMEMBERED = 500_000
+#: Characters that the tokenizer gets at a time; its result takes many times their size.
+AT_ONCE = 1 << 17
 LAYOUT = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -40,6 +42,16 @@ LAYOUT = {
 }
 
 
+def runs_of_pieces(places: list[int], pieces: list[str], size: int = AT_ONCE) -> Iterator[list[int]]:
+    """The places in runs whose pieces have about ``size`` characters; a longer piece ends a run."""
+    start = total = 0
+    for end, i in enumerate(places, 1):
+        total += len(pieces[i])
+        if total >= size or end == len(places):
+            yield places[start:end]
+            start, total = end, 0
+
+
 class PieceEncoder:
     """Encodes pieces of texts, each distinct piece once as long as it is remembered."""
 
@@ -74,10 +86,11 @@ class PieceEncoder:
         spaced = [i for i in new if CUT.match(f".{pieces[i]}", 1) and not pieces[i][-1].isspace()]
         alone = sorted(set(new).difference(spaced))
         for places, encode in ((spaced, self.encode_joined), (alone, self.encode_alone)):
-            for i, ids in zip(places, encode([pieces[i] for i in places]) if places else ()):
-                coded[i] = ids
-                if len(self.known) < REMEMBERED and len(pieces[i]) < 100:
-                    self.known[pieces[i]] = ids
+            for some in runs_of_pieces(places, pieces):
+                for i, ids in zip(some, encode([pieces[i] for i in some])):
+                    coded[i] = ids
+                    if len(self.known) < REMEMBERED and len(pieces[i]) < 100:
+                        self.known[pieces[i]] = ids
         return np.frombuffer(b"".join(coded), np.int32), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
 
 
