@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gestura.config import CHANNELS
 from gestura.operators import signal
+from gestura.plans import live_reports, modeling
 from gestura.session import BATCH_DEFAULT, BATCH_SETTING
 
 
@@ -20,3 +21,9 @@ def test_recordings_go_to_python_in_small_batches(spark, job):
         assert int(spark.conf.get(BATCH_SETTING)) <= 1000
     finally:
         spark.conf.set(BATCH_SETTING, before)
+
+
+@pytest.mark.parametrize("job", [lambda *x: modeling.assembled(*x)[0], live_reports.device_drift])
+def test_features_are_computed_once(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
