@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,16 @@ def test_recordings_go_to_python_in_small_batches(spark, job):
         spark.conf.set(BATCH_SETTING, before)
 
 
+def test_the_kernel_gets_few_recordings_at_a_time():
+    column, sizes = pd.Series(range(120)), []
+
+    def kernel(columns):
+        sizes.append(len(columns[0]))
+        return [a + b for a, b in zip(*columns, strict=True)]
+
+    assert signal.in_parts(kernel, (column, column)) == [2 * i for i in range(120)] and max(sizes) <= 50
+
+
 @pytest.mark.parametrize("job", [lambda *x: modeling.assembled(*x)[0], live_reports.device_drift])
 def test_features_are_computed_once(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
