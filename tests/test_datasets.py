@@ -135,3 +135,13 @@ def test_device_logs_are_cut_once(spark, data_root):
     asked, samples = captures(spark, f"{data_root}/sf0.001")
     assert not asked.inputFiles() and not samples.inputFiles()  # nothing reads the logs again
     assert samples.join(asked, ["device_id", "frame_no"], "left_anti").count() == 0
+
+
+def _read_by(df):
+    return {part for file in df.inputFiles() for part in file.split("/") if part.endswith(".parquet") and not part.startswith("part-")}
+
+
+def test_samples_of_captures_are_numbered_without_sorting_them_again(spark, data_root):
+    _, samples = captures(spark, f"{data_root}/sf0.001")
+    assert samples.count() > 0
+    assert "Window" not in samples._jdf.queryExecution().optimizedPlan().toString()
