@@ -145,3 +145,7 @@ def test_samples_of_captures_are_numbered_without_sorting_them_again(spark, data
     _, samples = captures(spark, f"{data_root}/sf0.001")
     assert samples.count() > 0
     assert "Window" not in samples._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_new_gestures_are_looked_up_in_recordings_that_are_written_once(spark, data_root):
+    assert "imu_samples.parquet" not in _read_by(datasets.append_new_class(spark, f"{data_root}/sf0.001"))
