@@ -149,3 +149,9 @@ def test_samples_of_captures_are_numbered_without_sorting_them_again(spark, data
 
 def test_new_gestures_are_looked_up_in_recordings_that_are_written_once(spark, data_root):
     assert "imu_samples.parquet" not in _read_by(datasets.append_new_class(spark, f"{data_root}/sf0.001"))
+
+
+def test_uploads_are_parsed_once_for_a_dataset(spark, data_root):
+    rows, _ = datasets.uploaded_rows(spark, f"{data_root}/sf0.001")
+    assert all(x.count() > 0 for x in rows.values())
+    assert not set().union(*map(_read_by, rows.values()))
