@@ -28,6 +28,8 @@ UNKNOWN = 1e-7
 #: Base of the polynomial hash of strings.
 HASH_BASE = 0x9E3779B97F4A7C15
 UNDETERMINED = "und"
+#: Bytes of text whose words are scored together.
+BATCH_BYTES = 2 << 20
 
 
 def vocabulary(rank_file: bytes) -> set[str]:
@@ -217,24 +219,27 @@ def predict(docs: DataFrame, model: tuple[list[str], dict[str, tuple[float, ...]
     """
     languages, pieces = model
 
+    def judged(rows: pa.RecordBatch, scorer: WordScorer) -> pa.RecordBatch:
+        texts = pc.utf8_lower(pc.fill_null(rows.column(1).cast(pa.large_string()), ""))
+        words = pc.split_pattern_regex(texts, r"[^\p{L}]+")
+        coded = words.flatten().dictionary_encode()
+        table = coded.dictionary.to_pylist()
+        known = np.array([bool(x) for x in table])
+        scores = scorer.scores([" " + x if x else "" for x in table])
+        codes, starts = coded.indices.to_numpy(), words.offsets.to_numpy()[:-1]
+        total = text_sums(scores, codes, starts)
+        odds = np.exp(total - total.max(axis=1, keepdims=True))
+        best, lettered = odds.argmax(axis=1), np.logical_or.reduceat(known[codes], starts)
+        return pa.RecordBatch.from_arrays([
+            rows.column(0),
+            pa.array([languages[i] if good else UNDETERMINED for i, good in zip(best, lettered, strict=True)]),
+            pa.array(np.where(lettered, odds.max(axis=1) / odds.sum(axis=1), 0.0)),
+        ], names=["doc_id", "lang_pred", "score"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = WordScorer(pieces, len(languages))
-        for rows in regrouped(batches):
-            texts = pc.utf8_lower(pc.fill_null(rows.column(1).cast(pa.large_string()), ""))
-            words = pc.split_pattern_regex(texts, r"[^\p{L}]+")
-            coded = words.flatten().dictionary_encode()
-            table = coded.dictionary.to_pylist()
-            known = np.array([bool(x) for x in table])
-            scores = scorer.scores([" " + x if x else "" for x in table])
-            codes, starts = coded.indices.to_numpy(), words.offsets.to_numpy()[:-1]
-            total = text_sums(scores, codes, starts)
-            odds = np.exp(total - total.max(axis=1, keepdims=True))
-            best, lettered = odds.argmax(axis=1), np.logical_or.reduceat(known[codes], starts)
-            yield pa.RecordBatch.from_arrays([
-                rows.column(0),
-                pa.array([languages[i] if good else UNDETERMINED for i, good in zip(best, lettered, strict=True)]),
-                pa.array(np.where(lettered, odds.max(axis=1) / odds.sum(axis=1), 0.0)),
-            ], names=["doc_id", "lang_pred", "score"])
+        # The words of a batch are let go before the next one is gathered.
+        yield from (judged(rows, scorer) for rows in regrouped(batches, BATCH_BYTES))
 
     small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
