op3_similar_embeddings: list the links of a tight cluster once

Symptom: A few comparing tasks ran far longer than the rest when many vectors are near copies of each other.
Evidence: A tight cluster lies in many leaves, and every leaf sent out all its pairs: 72,288,046 rows for 497,877 links on the input with one large cluster, 1,894,775 of them from one task; 20,454,243 rows for 308,377 links on 0.02 GB.
Fix: Leaves now send only the few links that join vectors into clusters. The links of a cluster are then listed in blocks of 200 vectors, for pairs that share a leaf as before; drawn-out clusters stay cut by leaf where that saves pairs.
Effect: at 0.6 GB of input CPU 474 -> 491 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.49 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 244 -> 244 MB; at 6 GB of input CPU 8385 -> 2974 s, shuffle 28.81 -> 16.80 GB, spill 0.00 -> 0.00 GB, read 11.24 -> 11.72 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 713 -> 571 MB; with hot keys, at 0.6 GB of input CPU 31182 -> 1300 s, shuffle 6.39 -> 2.54 GB, spill 79.63 -> 0.00 GB, read 0.91 -> 0.74 GB, longest task 1420 -> 31 s, peak JVM execution memory of a task 2055 -> 638 MB.

@@ -2,20 +2,21 @@
 
 Each tree splits the vectors of a label again and again at the median of a random
 projection. Vectors close to a cut go to both sides, so near neighbours seldom part.
-Vectors are compared within leaves, and links are joined into components.
+Vectors are compared within leaves. As a tight cluster lies in many leaves, each leaf gives
+only the few links that join its vectors into clusters; all links are then listed by cluster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gestura.llm.linking import connected_components, paired_blocks, runs_of_blocks, shared_groups
+from gestura.llm.linking import BLOCK_ROWS, connected_components, paired_blocks, runs_of_blocks, shared_groups, spanning_links
 from gestura.llm.shared import Scratch, map_rows, small_side
 
 #: Trees of the forest, and vectors of a leaf.
@@ -23,6 +24,8 @@ TREES, LEAF = 5, 500
 #: Half-width of the strip around a cut that goes to both sides, in standard deviations
 #: of the distance that projections of a just similar pair have.
 SPILL = 1.5
+#: Rows of a block when all links of a cluster are listed, as their number grows with the square.
+CLUSTER_ROWS = 200
 
 
 def directions(tree: int, levels: int, size: int) -> np.ndarray:
@@ -74,6 +77,52 @@ def leaves(classes: DataFrame, scratch: Scratch, min_cosine: float, trees: int,
     return now.select(F.col("node").alias("group_key"), "id")
 
 
+def similar(packed: list[bytes], min_cosine: float) -> np.ndarray:
+    """Which of the vectors have at least this cosine, as a symmetric matrix."""
+    block = np.frombuffer(b"".join(packed)).reshape(len(packed), -1)
+    norms = np.linalg.norm(block, axis=1)
+    return block @ block.T / np.multiply.outer(norms, norms) >= min_cosine
+
+
+def in_one_leaf(leaves_of: list[list[int]]) -> np.ndarray:
+    """Which of the vectors have a leaf in common, as a symmetric matrix."""
+    known, column = np.unique(np.concatenate(leaves_of), return_inverse=True)
+    lies_in = np.zeros((len(leaves_of), len(known)), dtype=np.float32)
+    lies_in[np.repeat(np.arange(len(leaves_of)), [len(x) for x in leaves_of]), column] = 1
+    return lies_in @ lies_in.T > 0
+
+
+def compare(
+    groups: DataFrame, payloads: DataFrame, pairs_of: Callable[[np.ndarray, list], np.ndarray], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Links (``a``, ``b``), larger id first: what ``pairs_of`` (ids, payloads) finds in each block of a group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, packed in runs_of_blocks(batches):
+            pairs = np.sort(pairs_of(ids, packed), axis=1)
+            if len(pairs):
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1]), pa.array(pairs[:, 0])], names=["a", "b"])
+
+    keys = ["group_key", "lo", "hi"]
+    dealt = paired_blocks(groups, payloads, block_rows).repartition(*keys).sortWithinPartitions(*keys)
+    return dealt.mapInArrow(run, "a long, b long")
+
+
+def cluster_groups(placed: DataFrame, components: DataFrame) -> DataFrame:
+    """Groups (``group_key``, ``id``) in which any two ids of a cluster meet that share a leaf.
+
+    ``components`` has (``id``, ``component``), ``placed`` also the ``group_key`` of each leaf.
+    The ids of a tight cluster meet again in many leaves, so it becomes one group. A cluster
+    drawn out over many leaves stays cut by leaf if that leaves fewer pairs to compare.
+    """
+    by_leaf = placed.groupBy("component", "group_key").agg(F.count("*").alias("n"))
+    pairs = by_leaf.groupBy("component").agg(F.sum(F.col("n") * F.col("n")).alias("pairs"))
+    sizes = components.groupBy("component").agg(F.count("*").alias("n"))
+    whole = sizes.join(pairs, "component").filter("n * n <= pairs").select("component", F.lit(True).alias("whole"))
+    leaf = F.when(F.col("whole").isNull(), F.col("group_key"))
+    return placed.join(small_side(whole), "component", "left").select(F.xxhash64("component", leaf).alias("group_key"), "id")
+
+
 def similar_vectors(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
     min_cosine: float = 0.98, trees: int = TREES, leaf: int = LEAF,
@@ -106,20 +155,28 @@ def similar_vectors(
 
     classes = scratch.table(map_rows(classes, pack, "id long, part long, n long, same string, payload binary"), "classes")
     members = scratch.table(leaves(classes.select("id", "part", "payload"), scratch, min_cosine, trees, leaf), "leaves")
-    groups = shared_groups(members, scratch)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, packed in runs_of_blocks(batches):
-            block = np.frombuffer(b"".join(packed)).reshape(len(ids), -1)
-            norms = np.linalg.norm(block, axis=1)
-            near = block @ block.T / np.multiply.outer(norms, norms) >= min_cosine
-            a, b = np.nonzero(np.triu(near, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b]))], names=["a", "b"])
-
-    keys = ["group_key", "lo", "hi"]
-    dealt = paired_blocks(groups, classes.select("id", "payload")).repartition(*keys).sortWithinPartitions(*keys)
-    links = scratch.table(dealt.mapInArrow(run, "a long, b long").distinct(), "links")
-    components = connected_components(links, scratch, "components")
+    payloads = classes.select("id", "payload")
+
+    def joining(ids: np.ndarray, packed: list[bytes]) -> np.ndarray:
+        near = similar(packed, min_cosine)
+        linked = np.flatnonzero(np.count_nonzero(near, axis=1) > 1)  # each vector is near itself
+        linked = linked[np.argsort(ids[linked])]  # leaves that share vectors then find the same links
+        pairs = spanning_links(ids[linked], lambda i, others: near[linked[i], linked[others]])
+        return np.array(pairs, dtype=np.int64).reshape(-1, 2)
+
+    def linking(ids: np.ndarray, packed: list[dict]) -> np.ndarray:
+        near = similar([x["payload"] for x in packed], min_cosine) & in_one_leaf([x["leaves"] for x in packed])
+        return ids[np.argwhere(np.triu(near, 1))]
+
+    joins = scratch.table(compare(shared_groups(members, scratch), payloads, joining).distinct(), "joins")
+    components = connected_components(joins, scratch, "components")
+    scratch.drop("busy", "shared")
+    placed = scratch.table(members.join(small_side(components), "id"), "placed")
+    leaves_of = placed.groupBy("id").agg(F.collect_list("group_key").alias("leaves"))
+    clustered = leaves_of.join(payloads, "id").select("id", F.struct("payload", "leaves").alias("payload"))
+    found = compare(shared_groups(cluster_groups(placed, components), scratch), clustered, linking, CLUSTER_ROWS)
+    # An id that stands for two similar vectors is linked to itself, also where it is in no cluster.
+    links = scratch.table(found.unionByName(joins.filter("a = b")).distinct(), "links")
     sizes = classes.select("id", "n")
     both = links.unionByName(links.selectExpr("b a", "a b"))
     linked = both.join(sizes.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.sum("n").alias("others")).withColumnRenamed("a", "id")
