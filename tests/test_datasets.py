@@ -13,7 +13,7 @@ from gestura.config import CHANNELS
 from gestura.operators import framing
 from gestura.operators import model as mdl
 from gestura.plans.datasets import captures
-from gestura.plans import comparison, datasets, live_reports
+from gestura.plans import comparison, datasets, devices, live_reports
 
 CELLS = ", ".join(f"{c} double" for c in CHANNELS)
 START = datetime(2026, 3, 1, 12)
@@ -137,6 +137,29 @@ def test_device_logs_are_cut_once(spark, data_root):
     assert samples.join(asked, ["device_id", "frame_no"], "left_anti").count() == 0
 
 
+def _leaves(df):
+    """The tables that a plan reads, with a table listed each time that it is read."""
+    found = df._jdf.queryExecution().analyzed().collectLeaves()
+    return [found.apply(i).toString() for i in range(found.size())]
+
+
+def test_samples_of_captures_are_read_without_looking_for_deadlines_again(spark, data_root):
+    asked, samples = captures(spark, f"{data_root}/sf0.001")
+    _, kept = framing.frame_segments(framing.segments(devices.parsed_lines(spark, f"{data_root}/sf0.001")))
+    expected = framing.frame_samples(kept.join(asked, ["device_id", "frame_no"], "left_semi"))
+    assert samples.count() == expected.count() > 0 and samples.exceptAll(expected).count() == 0
+    assert len(_leaves(samples)) == 4  # the cut log and the captures: for first samples, and for all
+
+
+def test_existing_rows_are_read_once_when_gestures_are_added(spark):
+    existing = spark.createDataFrame([("r1", "A", "xiao", 1, 0, *[1.0] * 6)], f"source_file string, label string, origine string, rec_seq long, sample_idx int, {CELLS}")
+    asked = spark.createDataFrame([("a", 0, "B", START)], "device_id string, frame_no long, label string, first_ts timestamp")
+    samples = spark.createDataFrame([("a", 0, 0, *[1.0] * 6)], f"device_id string, frame_no long, sample_idx int, {CELLS}")
+    dataset, _ = datasets.add_new_gestures(existing, asked, samples)
+    assert dataset.count() == 2
+    assert len([x for x in _leaves(dataset) if "rec_seq" in x and "AxX" in x]) == 1
+
+
 def _read_by(df):
     return {part for file in df.inputFiles() for part in file.split("/") if part.endswith(".parquet") and not part.startswith("part-")}
 
