@@ -11,6 +11,7 @@ No state is held in memory; see :mod:`gestura.streaming.batch_store`.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +51,14 @@ def add_lines(parsed: DataFrame, batch_id: int, out: str, timeout_s: float = FRA
     store.write(framing.distinct_lines(usable).join(known, ["device_id", "seq"], "left_anti"), "lines", batch_id)
     starts = store.current("frames", batch_id).select("device_id", F.col("frame_no").alias("no"), F.coalesce("first_seq", "end_seq").alias("seq"))
     changed = store.cut_again(starts, "lines", batch_id)
-    cut, kept = framing.frame_segments(framing.segments(changed), timeout_s)
-    store.write(store.renumbered(framing.frame_samples(kept), batch_id), "samples", batch_id)
-    store.write(store.renumbered(cut, batch_id), "frames", batch_id)
+    # Frames and samples read the cut log several times. It stays on disk for this batch only.
+    segs = framing.segments(changed).persist(StorageLevel.DISK_ONLY)
+    try:
+        cut, kept = framing.frame_segments(segs, timeout_s)
+        store.write(store.renumbered(framing.frame_samples(kept), batch_id), "samples", batch_id)
+        store.write(store.renumbered(cut, batch_id), "frames", batch_id)
+    finally:
+        segs.unpersist()
 
 
 def run(parsed: DataFrame, out: str) -> None:

@@ -47,6 +47,21 @@ def test_late_lines_restarts_and_gaps_give_the_batch_frames(spark, tmp_path):
     assert _sorted(live_frames.samples(spark, out)) == _sorted(framing.frame_samples(kept))
 
 
+def test_a_batch_cuts_its_log_once_and_keeps_no_copy(spark, tmp_path, monkeypatch):
+    rows = _log("a", 0, [SAMPLE, SAMPLE, "FIN", SAMPLE])
+    parsed = framing.parse_lines(spark.createDataFrame(rows, "device_id string, seq long, ts timestamp, line string"))
+    cut, seen = framing.frame_segments, []
+
+    def watched(segs, timeout_s):
+        seen.append((segs, segs.storageLevel.useDisk))
+        return cut(segs, timeout_s)
+
+    monkeypatch.setattr(framing, "frame_segments", watched)
+    live_frames.add_lines(parsed, 0, str(tmp_path / "out"))
+    assert [on_disk for _, on_disk in seen] == [True] and not seen[0][0].storageLevel.useDisk
+    assert live_frames.samples(spark, str(tmp_path / "out")).count() == 3
+
+
 def test_late_lines_restarts_and_gaps_give_the_batch_windows(spark, tmp_path):
     # Made-up logs: numbering starts above 0 and has gaps, lines come late and twice.
     rows = _log("a", 1, [f"{i},0,0,0,0,{'nan' if i == 33 else 0}" for i in range(60)]) + _log("b", 40, [SAMPLE, "FIN", "noise"] * 12)
